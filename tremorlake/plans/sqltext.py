@@ -63,8 +63,8 @@ def staged_union_sql() -> str:
     }
     body = STAGED_UNION_SQL.format(**fmt)
     legacy = body.format(table="staged_events_legacy").replace(
-        "CAST(properties_felt AS BIGINT)", f"CAST({nan_null('properties_felt')} AS BIGINT)"
-    ).replace("CAST(properties_nst AS BIGINT)", f"CAST({nan_null('properties_nst')} AS BIGINT)")
+        "CAST(properties_felt AS BIGINT)", "TRY_CAST(properties_felt AS BIGINT)"
+    ).replace("CAST(properties_nst AS BIGINT)", "TRY_CAST(properties_nst AS BIGINT)")
     return f"({body.format(table='staged_events')} UNION ALL {legacy})"
 
 
