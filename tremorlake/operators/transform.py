@@ -87,6 +87,7 @@ def to_warehouse_rows(
     window_start: Column | None = None,
     window_end: Column | None = None,
     keep_check: bool = False,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Staged rows to warehouse rows with ``year`` and ``event_date``.
 
@@ -97,6 +98,7 @@ def to_warehouse_rows(
 
     Rows outside their window are dropped unless ``keep_check`` is set,
     in which case every row is returned with a ``window_check`` column.
+    ``carry`` names staged columns to pass through unchanged.
     """
     start = window_start if window_start is not None else F.col("window_start")
     end = window_end if window_end is not None else staged_window_end()
@@ -108,7 +110,7 @@ def to_warehouse_rows(
         })
     df = epoch_ms_to_timestamp(df, ["properties_time", "properties_updated"])
     df = extract_region(df)
-    extra = ["_ws", "_check"]
+    extra = ["_ws", "_check"] + list(carry or [])
     renamed = strip_column_prefix(df.drop("geometry_type"))
     target = WAREHOUSE_COMPAT if compat else WAREHOUSE
     out = renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields], *extra)

@@ -86,3 +86,31 @@ def current_events_sql(keep_deleted: bool = False) -> str:
        FROM {staged_union_sql()} WHERE properties_time IS NOT NULL) s
  WHERE rn = 1 {('AND' + deleted[5:]) if deleted else ''})
 """
+
+
+def warehouse_rows_sql(source: str, carry: str = "") -> str:
+    """Staged rows of ``source`` inside their window, as warehouse rows."""
+    return f"""
+(SELECT id, properties_mag AS mag, properties_place AS place, {ms_ts('properties_time')} AS time,
+        {ms_ts('properties_updated')} AS updated, CAST(properties_tz AS VARCHAR) AS tz, properties_url AS url,
+        properties_detail AS detail, properties_felt AS felt, properties_cdi AS cdi, properties_mmi AS mmi,
+        properties_alert AS alert, properties_status AS status, properties_tsunami AS tsunami,
+        properties_sig AS sig, properties_net AS net, properties_code AS code, properties_ids AS ids,
+        properties_sources AS sources, properties_types AS types, properties_nst AS nst,
+        properties_dmin AS dmin, properties_rms AS rms, properties_gap AS gap, properties_magType AS magType,
+        properties_type AS type, properties_title AS title,
+        geometry_coordinates_longitude AS geometry_coordinates_latitude,
+        geometry_coordinates_latitude AS geometry_coordinates_longitude, geometry_coordinates_depth,
+        {region_sql()} AS region, CAST(year({ms_ts('properties_time')}) AS INTEGER) AS year,
+        CAST({ms_ts('properties_time')} AS DATE) AS event_date {carry}
+ FROM {source} s
+ WHERE properties_time IS NOT NULL AND properties_time >= {date_ms('window_start')}
+   AND properties_time < {date_ms(endtime_sql())})
+"""
+
+
+WAREHOUSE_COLUMN_LIST = (
+    "id, mag, place, time, updated, tz, url, detail, felt, cdi, mmi, alert, status, tsunami, sig, net, code, ids, "
+    "sources, types, nst, dmin, rms, gap, magType, type, title, geometry_coordinates_latitude, "
+    "geometry_coordinates_longitude, geometry_coordinates_depth, region, year, event_date"
+)
