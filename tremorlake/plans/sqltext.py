@@ -114,3 +114,40 @@ WAREHOUSE_COLUMN_LIST = (
     "sources, types, nst, dmin, rms, gap, magType, type, title, geometry_coordinates_latitude, "
     "geometry_coordinates_longitude, geometry_coordinates_depth, region, year, event_date"
 )
+
+
+def _json_cast(path: str, t) -> str:
+    from pyspark.sql import types as T
+
+    sql_type = {T.DoubleType: "DOUBLE", T.LongType: "BIGINT", T.StringType: "VARCHAR"}[type(t)]
+    return f"TRY_CAST(f ->> '{path}' AS {sql_type})"
+
+
+def latest_usable_features_sql() -> str:
+    """Features of each window's latest attempt, when that attempt is a
+    usable FeatureCollection; one row per feature with the staged columns,
+    the window, and the document metadata."""
+    from tremorlake.schemas import METADATA_FIELDS, PROPERTY_FIELDS
+
+    props = ",\n       ".join(f"{_json_cast('$.properties.' + n, t)} AS properties_{n}" for n, t in PROPERTY_FIELDS)
+    meta = ",\n       ".join(
+        f"TRY_CAST(body ->> '$.metadata.{n}' AS {'BIGINT' if n in ('generated', 'count') else 'VARCHAR'}) AS metadata_{n}"
+        for n, _ in METADATA_FIELDS
+    )
+    return f"""
+(WITH latest AS (
+   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed_id, window_start, window_end
+                                             ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM feed_bodies)
+   WHERE rn = 1 AND http_status = 200 AND json_valid(body) AND body ->> '$.type' = 'FeatureCollection'
+     AND json_type(body, '$.features') = 'ARRAY'),
+ feats AS (SELECT feed_id, window_start, window_end, body, unnest(json_extract(body, '$.features[*]')) AS f FROM latest)
+ SELECT f ->> '$.type' AS type, f ->> '$.id' AS id,
+       {props},
+       f ->> '$.geometry.type' AS geometry_type,
+       TRY_CAST(f ->> '$.geometry.coordinates[0]' AS DOUBLE) AS geometry_coordinates_latitude,
+       TRY_CAST(f ->> '$.geometry.coordinates[1]' AS DOUBLE) AS geometry_coordinates_longitude,
+       TRY_CAST(f ->> '$.geometry.coordinates[2]' AS DOUBLE) AS geometry_coordinates_depth,
+       {meta},
+       window_start, window_end, feed_id
+ FROM feats)
+"""
