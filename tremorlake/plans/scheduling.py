@@ -31,7 +31,7 @@ def calendar_windows(spark: SparkSession, base: str) -> DataFrame:
     return windows_of(spark, base).select("schedule_id", "window_start", "window_end", F.col("days").cast("int"))
 
 
-WINDOWS_SQL = """
+WINDOW_ROWS = """
 (SELECT schedule_id, window_start, window_end FROM (
    SELECT schedule_id, end_date, CAST(d AS DATE) AS window_start,
           CAST(lead(d) OVER (PARTITION BY schedule_id ORDER BY d) AS DATE) AS window_end
@@ -43,7 +43,7 @@ WINDOWS_SQL = """
 """
 
 CALENDAR_WINDOWS_SQL = f"""
-SELECT schedule_id, window_start, window_end, CAST(window_end - window_start AS INTEGER) AS days FROM {WINDOWS_SQL}
+SELECT schedule_id, window_start, window_end, CAST(window_end - window_start AS INTEGER) AS days FROM {WINDOW_ROWS}
 """
 
 
@@ -62,16 +62,16 @@ def fetch_plan(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-FEED_WINDOWS_SQL = f"""
+FEED_WINDOW_ROWS = f"""
 (SELECT f.feed_id, f.base_url, w.* FROM
    (SELECT DISTINCT feed_id, base_url, unnest(schedule_ids) AS schedule_id FROM feeds WHERE enabled) f
-   JOIN {WINDOWS_SQL} w USING (schedule_id))
+   JOIN {WINDOW_ROWS} w USING (schedule_id))
 """
 
 FETCH_PLAN_SQL = f"""
 SELECT feed_id, schedule_id, window_start, window_end,
        base_url || '?format=geojson&starttime=' || strftime(window_start, '%Y-%m-%d') || '&endtime='
-       || strftime(window_end, '%Y-%m-%d') AS request_url FROM {FEED_WINDOWS_SQL}
+       || strftime(window_end, '%Y-%m-%d') AS request_url FROM {FEED_WINDOW_ROWS}
 """
 
 
@@ -90,7 +90,7 @@ PENDING_WINDOWS_SQL = f"""
 SELECT w.feed_id, w.schedule_id, w.window_start, w.window_end,
        EXISTS (SELECT 1 FROM task_runs t WHERE t.feed_id = w.feed_id AND t.schedule_id = w.schedule_id
                AND t.window_start = w.window_start) AS started
-FROM {FEED_WINDOWS_SQL} w
+FROM {FEED_WINDOW_ROWS} w
 WHERE NOT EXISTS (SELECT 1 FROM task_runs t WHERE t.feed_id = w.feed_id AND t.schedule_id = w.schedule_id
                   AND t.window_start = w.window_start AND t.task_name = 'load_warehouse' AND t.state = 'success')
 """
@@ -104,7 +104,7 @@ SCHEDULE_OVERLAPS_SQL = f"""
 SELECT a.schedule_id AS schedule_a, a.window_start AS window_start_a, b.schedule_id AS schedule_b,
        b.window_start AS window_start_b, greatest(a.window_start, b.window_start) AS overlap_start,
        least(a.window_end, b.window_end) AS overlap_end
-FROM {WINDOWS_SQL} a JOIN {WINDOWS_SQL} b ON a.schedule_id < b.schedule_id
+FROM {WINDOW_ROWS} a JOIN {WINDOW_ROWS} b ON a.schedule_id < b.schedule_id
  AND a.window_start < b.window_end AND b.window_start < a.window_end
 """
 
@@ -116,7 +116,7 @@ def event_window_assignment(spark: SparkSession, base: str) -> DataFrame:
 
 
 EVENT_WINDOW_ASSIGNMENT_SQL = f"""
-SELECT w.schedule_id, e.id, w.window_start FROM {current_events_sql()} e JOIN {WINDOWS_SQL} w
+SELECT w.schedule_id, e.id, w.window_start FROM {current_events_sql()} e JOIN {WINDOW_ROWS} w
   ON e.time >= CAST(w.window_start AS TIMESTAMP) AND e.time < CAST(w.window_end AS TIMESTAMP)
 """
 

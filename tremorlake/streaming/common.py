@@ -11,10 +11,13 @@ from tremorlake.config import cut_lineage
 
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` whose names match ``pattern``,
-    as a stream under a declared schema."""
+                 max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Parquet files arriving in ``folder`` (and its subfolders when
+    ``recursive``) whose names match ``pattern``, as a stream under a
+    declared schema."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
