@@ -46,40 +46,66 @@ def newest_staged_revisions(staged: DataFrame) -> DataFrame:
     return newest_revision(staged.where(F.col("properties_time").isNotNull()), ["id"], REVISION_ORDER)
 
 
+# Staged column behind each column of the event view that is not simply
+# ``properties_<name>``.  Staged position 0 (labelled latitude) is the
+# longitude.
+EVENT_SOURCES = {
+    "id": "id",
+    "time_ms": "properties_time",
+    "updated_ms": "properties_updated",
+    "region": "properties_place",
+    "latitude": "geometry_coordinates_longitude",
+    "longitude": "geometry_coordinates_latitude",
+    "depth": "geometry_coordinates_depth",
+    "metadata_generated": "metadata_generated",
+    "window_start": "window_start",
+}
+
+
+def event_source(column: str) -> str:
+    return EVENT_SOURCES.get(column, f"properties_{column}")
+
+
 def event_view(staged: DataFrame) -> DataFrame:
     """Staged rows as clean events: true axes, UTC timestamps, region.
 
-    Keeps every property under its own name plus ``time_ms`` and
+    Keeps every property present under its own name plus ``time_ms`` and
     ``updated_ms`` for exact arithmetic, and the document columns that
     order revisions.
     """
-    props = [c for c in staged.columns if c.startswith("properties_")]
+    present = set(staged.columns)
     cols = [F.col("id")]
-    for c in props:
+    for c in staged.columns:
+        if not c.startswith("properties_"):
+            continue
         name = c[len("properties_"):]
         if name in ("time", "updated"):
             cols.append(epoch_ms_to_ntz(c).alias(name))
             cols.append(F.col(c).alias(f"{name}_ms"))
         else:
             cols.append(F.col(c).alias(name))
-    cols += [
-        region_of("properties_place").alias("region"),
-        F.col("geometry_coordinates_longitude").alias("latitude"),
-        F.col("geometry_coordinates_latitude").alias("longitude"),
-        F.col("geometry_coordinates_depth").alias("depth"),
-        F.col("metadata_generated"),
-        F.col("window_start"),
-    ]
+    if "properties_place" in present:
+        cols.append(region_of("properties_place").alias("region"))
+    for name in ("latitude", "longitude", "depth", "metadata_generated", "window_start"):
+        if EVENT_SOURCES[name] in present:
+            cols.append(F.col(EVENT_SOURCES[name]).alias(name))
     return staged.select(*cols)
 
 
-def current_events(staged: DataFrame, keep_deleted: bool = False) -> DataFrame:
+def current_events(staged: DataFrame, keep_deleted: bool = False, columns: list[str] | None = None) -> DataFrame:
     """One row per event: its newest staged revision, as ``event_view``.
 
     Rows without a time are ignored; events whose newest revision is
-    marked deleted are dropped unless ``keep_deleted``.
+    marked deleted are dropped unless ``keep_deleted``.  ``columns`` names
+    the event columns wanted; only their staged sources (plus the id, the
+    time, the status and the revision order) are read and shuffled.
     """
+    if columns is not None:
+        needed = {"id", "properties_time", "properties_status", *REVISION_ORDER}
+        needed |= {event_source(c) for c in columns}
+        staged = staged.select(*[c for c in staged.columns if c in needed])
     newest = newest_staged_revisions(staged)
     if not keep_deleted:
         newest = newest.where(~F.coalesce(F.col("properties_status") == "deleted", F.lit(False)))
-    return event_view(newest)
+    view = event_view(newest)
+    return view.select(*columns) if columns is not None else view

@@ -32,9 +32,10 @@ def staged_all(spark: SparkSession, base: str) -> DataFrame:
     return staged_events_union(staged(spark, base), legacy(spark, base))
 
 
-def current(spark: SparkSession, base: str, keep_deleted: bool = False) -> DataFrame:
-    """One row per event, its newest staged revision (see ``current_events``)."""
-    return current_events(staged_all(spark, base), keep_deleted)
+def current(spark: SparkSession, base: str, keep_deleted: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """One row per event, its newest staged revision (see ``current_events``);
+    ``columns`` limits what is read to the event columns a job uses."""
+    return current_events(staged_all(spark, base), keep_deleted, columns)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:

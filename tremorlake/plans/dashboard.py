@@ -28,7 +28,7 @@ LRV_COLUMNS = ["id", "time", "updated", "mag", "status", "net", "type", "region"
 
 def latest_revision_view(spark: SparkSession, base: str) -> DataFrame:
     """One row per current event with clean types and region."""
-    return common.current(spark, base).select(*LRV_COLUMNS)
+    return common.current(spark, base, columns=LRV_COLUMNS).select(*LRV_COLUMNS)
 
 
 LATEST_REVISION_VIEW_SQL = f"SELECT {', '.join(LRV_COLUMNS)} FROM {CURRENT}"
@@ -36,7 +36,7 @@ LATEST_REVISION_VIEW_SQL = f"SELECT {', '.join(LRV_COLUMNS)} FROM {CURRENT}"
 
 def significant_event_list(spark: SparkSession, base: str, min_sig: int = 600) -> DataFrame:
     """Events with a significance score of at least ``min_sig``."""
-    ev = common.current(spark, base)
+    ev = common.current(spark, base, columns=["id", "time", "mag", "sig", "region", "alert"])
     return ev.where(F.col("sig") >= min_sig).select("id", "time", "mag", "sig", "region", "alert")
 
 
@@ -49,7 +49,7 @@ def events_within_radius(
     """Events within ``radius_km`` of a point, with their distance.
 
     A bounding latitude band prunes rows before the exact distance."""
-    ev = common.current(spark, base).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    ev = common.current(spark, base, columns=["id", "time", "mag", "latitude", "longitude"]).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     band = radius_km / 111.19 + 0.01
     ev = ev.where(F.col("latitude").between(latitude - band, latitude + band))
     d = haversine_km(F.col("latitude"), F.col("longitude"), F.lit(latitude), F.lit(longitude))
@@ -78,7 +78,7 @@ def bbox_time_filter(
 ) -> DataFrame:
     """Events in a latitude-longitude box (bounds included), a time range
     [start, end) and at or above a magnitude."""
-    ev = common.current(spark, base)
+    ev = common.current(spark, base, columns=["id", "time", "mag", "latitude", "longitude", "depth"])
     t0 = F.to_timestamp_ntz(F.lit(start + " 00:00:00"))
     t1 = F.to_timestamp_ntz(F.lit(end + " 00:00:00"))
     return ev.where(
@@ -105,7 +105,7 @@ def magnitude_exceedance_rates(spark: SparkSession, base: str) -> DataFrame:
 
     One aggregation computes all thresholds; a stack turns them into rows."""
     years = CATALOGUE_DAYS / 365.25
-    ev = common.current(spark, base).where(F.col("region").isNotNull() & F.col("mag").isNotNull())
+    ev = common.current(spark, base, columns=["region", "mag"]).where(F.col("region").isNotNull() & F.col("mag").isNotNull())
     agg = ev.groupBy("region").agg(*[
         F.count(F.when(F.col("mag") >= t, 1)).alias(f"n{t}") for t in EXCEEDANCE_THRESHOLDS
     ])
@@ -133,7 +133,7 @@ PLACE_PATTERN = r"^([0-9]+) km (" + "|".join(COMPASS_POINTS) + r") of ([^,]*)"
 
 def place_parse(spark: SparkSession, base: str) -> DataFrame:
     """Distance, compass direction, nearest town and region of each place."""
-    ev = common.current(spark, base)
+    ev = common.current(spark, base, columns=["id", "place", "region"])
     p = F.col("place")
     hit = F.coalesce(p.rlike(PLACE_PATTERN), F.lit(False))
     return ev.select(
@@ -160,7 +160,7 @@ def daily_swarm_alerts(
 ) -> DataFrame:
     """Region-days with at least ``min_events`` events and at least
     ``factor`` times the region's mean daily count over the ``days`` before."""
-    ev = common.current(spark, base).where(F.col("region").isNotNull())
+    ev = common.current(spark, base, columns=["region", "time"]).where(F.col("region").isNotNull())
     daily = ev.groupBy("region", F.to_date("time").alias("event_date")).agg(F.count(F.lit(1)).alias("events"))
     daily = daily.withColumn("_d", F.unix_date("event_date"))
     daily = trailing_sum(daily, "region", "_d", "events", -days, -1)
@@ -184,7 +184,7 @@ SELECT region, event_date, events, trailing_mean FROM t WHERE events >= 10 AND e
 def gutenberg_richter_bvalue(spark: SparkSession, base: str, mc: float = 2.5, min_events: int = 50) -> DataFrame:
     """Maximum-likelihood b-value per region above completeness ``mc``,
     with half a 0.1 bin of correction."""
-    ev = common.current(spark, base).where(F.col("region").isNotNull() & (F.col("mag") >= mc))
+    ev = common.current(spark, base, columns=["region", "mag"]).where(F.col("region").isNotNull() & (F.col("mag") >= mc))
     agg = ev.groupBy("region").agg(F.count(F.lit(1)).alias("events"), F.avg("mag").alias("mean_mag"))
     return agg.where(F.col("events") >= min_events).select(
         "region", "events", "mean_mag",
@@ -205,7 +205,7 @@ def _bin_tenths():
 def completeness_magnitude(spark: SparkSession, base: str, min_events: int = 50) -> DataFrame:
     """Magnitude of completeness per region by maximum curvature: the most
     populated 0.1 bin, the smaller bin on ties."""
-    ev = common.current(spark, base).where(F.col("region").isNotNull() & F.col("mag").isNotNull())
+    ev = common.current(spark, base, columns=["region", "mag"]).where(F.col("region").isNotNull() & F.col("mag").isNotNull())
     bins = ev.groupBy("region", _bin_tenths().alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     per = bins.groupBy("region").agg(
         F.sum("n").alias("events"), F.max(F.struct(F.col("n"), (-F.col("bin")).alias("nb"))).alias("_peak")
@@ -229,7 +229,7 @@ WHERE events >= 50
 
 
 def daily_event_counts(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base)
+    ev = common.current(spark, base, columns=["time", "mag", "felt"])
     return ev.groupBy(F.to_date("time").alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"),
         F.max("mag").alias("max_mag"),
@@ -244,7 +244,7 @@ SELECT CAST(time AS DATE) AS event_date, count(*) AS events, max(mag) AS max_mag
 
 
 def monthly_region_summary(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base)
+    ev = common.current(spark, base, columns=["time", "region", "mag", "depth"])
     return ev.groupBy(month_start("time").alias("month"), "region").agg(
         F.count(F.lit(1)).alias("events"), F.max("mag").alias("max_mag"), F.avg("depth").alias("mean_depth")
     )
@@ -257,7 +257,7 @@ SELECT CAST(date_trunc('month', time) AS DATE) AS month, region, count(*) AS eve
 
 
 def magnitude_histogram(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base).where(F.col("mag").isNotNull())
+    ev = common.current(spark, base, columns=["mag", "magType"]).where(F.col("mag").isNotNull())
     return ev.groupBy(F.lower("magType").alias("mag_type"), _bin_tenths().alias("bin_tenths")).agg(
         F.count(F.lit(1)).alias("events")
     ).select("mag_type", "bin_tenths", (F.col("bin_tenths") / F.lit(10.0)).alias("bin_low"), "events")
@@ -278,7 +278,7 @@ def _depth_class():
 
 
 def depth_class_counts(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base)
+    ev = common.current(spark, base, columns=["time", "depth"])
     return ev.groupBy(F.year("time").alias("year"), _depth_class().alias("depth_class")).agg(
         F.count(F.lit(1)).alias("events")
     )
@@ -294,7 +294,7 @@ SELECT CAST(year(time) AS INTEGER) AS year,
 def largest_events_per_year(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` largest events of each year.  The rank filter lets Spark
     keep only ``k`` rows per year on the map side before the shuffle."""
-    ev = common.current(spark, base).where(F.col("mag").isNotNull()).withColumn("year", F.year("time"))
+    ev = common.current(spark, base, columns=["id", "mag", "time", "region"]).where(F.col("mag").isNotNull()).withColumn("year", F.year("time"))
     w = Window.partitionBy("year").orderBy(F.col("mag").desc(), F.col("time").asc(), F.col("id").asc())
     return (
         ev.withColumn("rank", F.row_number().over(w))
@@ -312,7 +312,7 @@ SELECT year, CAST(rank AS INTEGER) AS rank, id, mag, time, region FROM (
 
 
 def top_regions_per_year(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    ev = common.current(spark, base).where(F.col("region").isNotNull())
+    ev = common.current(spark, base, columns=["region", "time"]).where(F.col("region").isNotNull())
     counts = ev.groupBy(F.year("time").alias("year"), "region").agg(F.count(F.lit(1)).alias("events"))
     w = Window.partitionBy("year").orderBy(F.col("events").desc(), F.col("region").asc())
     return (
@@ -331,7 +331,7 @@ SELECT year, CAST(rank AS INTEGER) AS rank, region, events FROM (
 
 
 def alert_level_counts(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base).where(F.col("alert").isNotNull())
+    ev = common.current(spark, base, columns=["alert", "time"]).where(F.col("alert").isNotNull())
     return ev.groupBy(F.year("time").alias("year"), "alert").agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -342,7 +342,7 @@ WHERE alert IS NOT NULL GROUP BY 1, 2
 
 
 def tsunami_flagged_events(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base)
+    ev = common.current(spark, base, columns=["id", "time", "mag", "region", "latitude", "longitude", "tsunami"])
     return ev.where(F.col("tsunami") == 1).select("id", "time", "mag", "region", "latitude", "longitude")
 
 
@@ -350,7 +350,7 @@ TSUNAMI_FLAGGED_EVENTS_SQL = f"SELECT id, time, mag, region, latitude, longitude
 
 
 def felt_report_summary(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base).where(F.col("region").isNotNull() & (F.col("felt") > 0))
+    ev = common.current(spark, base, columns=["region", "felt", "cdi"]).where(F.col("region").isNotNull() & (F.col("felt") > 0))
     return ev.groupBy("region").agg(
         F.count(F.lit(1)).alias("felt_events"), F.sum("felt").alias("total_felt"), F.max("cdi").alias("max_cdi")
     )
@@ -365,7 +365,7 @@ FROM {CURRENT} WHERE region IS NOT NULL AND felt > 0 GROUP BY region
 def network_contribution(spark: SparkSession, base: str) -> DataFrame:
     """Events per network with its share of all events.  The share's total
     comes from a window over the per-network rows, one per network."""
-    ev = common.current(spark, base)
+    ev = common.current(spark, base, columns=["net", "time"])
     agg = ev.groupBy("net").agg(
         F.count(F.lit(1)).alias("events"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
@@ -380,7 +380,7 @@ SELECT net, count(*) AS events, count(*) / sum(count(*)) OVER () AS share, min(t
 
 
 def event_type_counts(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base)
+    ev = common.current(spark, base, columns=["time", "type"])
     return ev.groupBy(F.year("time").alias("year"), "type").agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -390,7 +390,7 @@ SELECT CAST(year(time) AS INTEGER) AS year, type, count(*) AS events FROM {CURRE
 
 
 def spatial_grid_counts(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    ev = common.current(spark, base, columns=["latitude", "longitude", "mag"]).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return ev.groupBy(
         F.floor("latitude").cast("int").alias("lat_cell"), F.floor("longitude").cast("int").alias("lon_cell")
     ).agg(F.count(F.lit(1)).alias("events"), F.max("mag").alias("max_mag"))
@@ -405,7 +405,7 @@ WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2
 
 def hourly_activity_profile(spark: SparkSession, base: str) -> DataFrame:
     """Events by local solar hour (UTC hour shifted by longitude / 15) and type."""
-    ev = common.current(spark, base).where(F.col("longitude").isNotNull())
+    ev = common.current(spark, base, columns=["longitude", "time_ms", "type"]).where(F.col("longitude").isNotNull())
     utc_hours = F.pmod(F.col("time_ms"), F.lit(86_400_000)) / F.lit(3_600_000.0)
     solar = F.pmod(F.floor(utc_hours + F.col("longitude") / F.lit(15.0)), F.lit(24)).cast("int")
     return ev.groupBy("type", solar.alias("solar_hour")).agg(F.count(F.lit(1)).alias("events"))
@@ -419,7 +419,7 @@ SELECT type, CAST(((floor((time_ms % 86400000) / 3600000.0 + longitude / 15.0) %
 
 def rolling_region_rate(spark: SparkSession, base: str, months: int = 12) -> DataFrame:
     """Monthly events per region with the total of the trailing ``months``."""
-    ev = common.current(spark, base).where(F.col("region").isNotNull())
+    ev = common.current(spark, base, columns=["region", "time"]).where(F.col("region").isNotNull())
     m = ev.groupBy("region", month_start("time").alias("month")).agg(F.count(F.lit(1)).alias("events"))
     m = m.withColumn("_mi", F.year("month") * 12 + F.month("month"))
     m = trailing_sum(m, "region", "_mi", "events", -(months - 1), 0)
@@ -436,7 +436,7 @@ SELECT a.region, a.month, a.events,
 
 
 def inter_event_gaps(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base).where(F.col("region").isNotNull())
+    ev = common.current(spark, base, columns=["region", "time_ms"]).where(F.col("region").isNotNull())
     return gap_stats(ev, "region", "time_ms")
 
 
@@ -449,7 +449,7 @@ SELECT region, count(g) AS gaps, avg(g) / 1000.0 AS mean_gap_s, max(g) / 1000.0
 
 def moment_release(spark: SparkSession, base: str) -> DataFrame:
     """Summed seismic moment per year and region, magnitudes taken as Mw."""
-    ev = common.current(spark, base).where(F.col("mag").isNotNull() & F.col("region").isNotNull())
+    ev = common.current(spark, base, columns=["mag", "region", "time"]).where(F.col("mag").isNotNull() & F.col("region").isNotNull())
     moment = F.pow(F.lit(10.0), F.lit(1.5) * F.col("mag") + F.lit(9.1))
     agg = ev.groupBy(F.year("time").alias("year"), "region").agg(
         F.count(F.lit(1)).alias("events"), F.sum(moment).alias("moment_nm")
@@ -465,7 +465,7 @@ FROM {CURRENT} WHERE mag IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2
 
 
 def magnitude_type_mix(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base)
+    ev = common.current(spark, base, columns=["net", "magType"])
     agg = ev.groupBy("net", F.lower("magType").alias("mag_type")).agg(F.count(F.lit(1)).alias("events"))
     share = F.col("events") / F.sum("events").over(Window.partitionBy("net"))
     return agg.select("net", "mag_type", "events", share.alias("share"))
@@ -478,7 +478,7 @@ SELECT net, lower(magType) AS mag_type, count(*) AS events,
 
 
 def revision_lag_stats(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base).where(F.col("updated_ms").isNotNull())
+    ev = common.current(spark, base, columns=["updated_ms", "time_ms", "net", "status"]).where(F.col("updated_ms").isNotNull())
     lag = (F.col("updated_ms") - F.col("time_ms")) / F.lit(3_600_000.0)
     return ev.groupBy("net", "status").agg(
         F.count(F.lit(1)).alias("events"), F.avg(lag).alias("mean_lag_h"), F.max(lag).alias("max_lag_h")
@@ -495,7 +495,7 @@ WHERE updated_ms IS NOT NULL GROUP BY 1, 2
 def review_status_backlog(spark: SparkSession, base: str) -> DataFrame:
     """Per month of event time and review status of the newest revision,
     deleted events included."""
-    ev = common.current(spark, base, keep_deleted=True)
+    ev = common.current(spark, base, keep_deleted=True, columns=["time", "status"])
     return ev.groupBy(month_start("time").alias("month"), "status").agg(F.count(F.lit(1)).alias("events"))
 
 

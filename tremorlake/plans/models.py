@@ -63,7 +63,7 @@ def score_blasts(model: PipelineModel, events: DataFrame) -> DataFrame:
 def blast_discrimination_model(spark: SparkSession, base: str, test_year: int = 2021) -> DataFrame:
     """Fit on labelled events outside ``test_year``, save the fitted
     pipeline, reload it and score the events of ``test_year``."""
-    labelled = labelled_events(common.current(spark, base))
+    labelled = labelled_events(common.current(spark, base, columns=["id", "type", "mag", "depth", "latitude", "longitude", "time", "time_ms"]))
     in_test = F.year("time") == test_year
     model = fit_blast_model(labelled.where(~in_test))
     path = run_dir(spark, "blast_discrimination_model") + "/model"
@@ -97,4 +97,4 @@ def epicentre_clusters(ev: DataFrame, k: int = 12, seed: int = 11, max_iter: int
 
 
 def epicentre_kmeans(spark: SparkSession, base: str) -> DataFrame:
-    return epicentre_clusters(common.current(spark, base))
+    return epicentre_clusters(common.current(spark, base, columns=["id", "latitude", "longitude"]))

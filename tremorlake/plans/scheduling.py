@@ -111,7 +111,7 @@ FROM {WINDOW_ROWS} a JOIN {WINDOW_ROWS} b ON a.schedule_id < b.schedule_id
 
 def event_window_assignment(spark: SparkSession, base: str) -> DataFrame:
     """Each current event in the window of each schedule containing its time."""
-    ev = common.current(spark, base).select("id", F.to_date("time").alias("event_day"))
+    ev = common.current(spark, base, columns=["id", "time"]).select("id", F.to_date("time").alias("event_day"))
     return assign_windows(ev, windows_of(spark, base), "event_day").select("schedule_id", "id", "window_start")
 
 

@@ -147,7 +147,7 @@ def decluster(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 def gardner_knopoff_decluster(spark: SparkSession, base: str) -> DataFrame:
-    ev = common.current(spark, base).where(
+    ev = common.current(spark, base, columns=["id", "mag", "time_ms", "latitude", "longitude"]).where(
         F.col("mag").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
     return decluster(ev)
@@ -178,7 +178,7 @@ def aftershocks(events: DataFrame, min_mag: float = 6.0, radius_km: float = 100.
 
 
 def aftershock_counts(spark: SparkSession, base: str) -> DataFrame:
-    return aftershocks(common.current(spark, base))
+    return aftershocks(common.current(spark, base, columns=["id", "mag", "time", "time_ms", "latitude", "longitude"]))
 
 
 def duplicate_pairs(events: DataFrame, max_dt_ms: int = 16_000, radius_km: float = 100.0) -> DataFrame:
@@ -204,7 +204,7 @@ def duplicate_pairs(events: DataFrame, max_dt_ms: int = 16_000, radius_km: float
 
 
 def proximity_duplicate_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return duplicate_pairs(common.current(spark, base))
+    return duplicate_pairs(common.current(spark, base, columns=["id", "net", "ids", "time_ms", "latitude", "longitude"]))
 
 
 def _haversine_sql(a: str, b: str) -> str:

@@ -31,7 +31,7 @@ def approx_distinct_events_monthly(spark: SparkSession, base: str, rsd: float =
 def approx_depth_quantiles(spark: SparkSession, base: str, min_events: int = 100, accuracy: int = 10_000) -> DataFrame:
     """p50, p90 and p99 of depth per region with enough events; each is a
     depth of the region within 1/accuracy of the exact rank."""
-    ev = common.current(spark, base).where(F.col("region").isNotNull() & F.col("depth").isNotNull())
+    ev = common.current(spark, base, columns=["region", "depth"]).where(F.col("region").isNotNull() & F.col("depth").isNotNull())
     agg = ev.groupBy("region").agg(
         F.count(F.lit(1)).alias("events"),
         F.percentile_approx("depth", [0.5, 0.9, 0.99], accuracy).alias("q"),
@@ -93,4 +93,4 @@ def name_variants(ev: DataFrame) -> DataFrame:
 
 
 def region_name_variants(spark: SparkSession, base: str) -> DataFrame:
-    return name_variants(common.current(spark, base))
+    return name_variants(common.current(spark, base, columns=["region"]))
