@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,8 +64,9 @@ class IngestResult:
 
 
 def _replace_by_window(df: DataFrame):
-    return (df.repartition(*WINDOW_KEY).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(*WINDOW_KEY))
+    # A window is one response row, and its features come out of the task
+    # that decoded it, so no shuffle is needed to write one file per window.
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*WINDOW_KEY)
 
 
 def land_raw(responses: DataFrame, raw_path: str) -> None:
@@ -99,7 +101,8 @@ def ingest_windows(
     land_raw(responses, raw_path)
 
     landed = read_raw(spark, raw_path).join(requests.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
-    docs = parse_documents(landed).withColumn("reason", attempt_reason())
+    # Decoded once, used by the failure report and the staged write.
+    docs = parse_documents(landed).withColumn("reason", attempt_reason()).persist(StorageLevel.MEMORY_AND_DISK)
     failures = docs.where(F.col("reason").isNotNull()).select(
         *WINDOW_KEY, "request_url", "fetch_id", "http_status", "reason"
     )
@@ -108,6 +111,7 @@ def ingest_windows(
     good = docs.where(F.col("reason").isNull())
     staged = stage_documents(good, keep=WINDOW_KEY)
     _replace_by_window(staged).option("compression", "gzip").parquet(staged_path)
+    docs.unpersist()
     return IngestResult(raw_path, staged_path, spark.read.parquet(failures_path))
 
 

@@ -77,7 +77,7 @@ class RawLoader:
         try:
             docs.select(*[f.name for f in LOG_SCHEMA.fields]).write.mode("append").parquet(self.log)
             rows = stage_documents(docs.where(F.col("reason").isNull()), keep=STORE_KEY)
-            (rows.repartition(*STORE_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*STORE_KEY).option("compression", "gzip").parquet(self.store))
             windows = docs.select(*WINDOW_KEY).distinct()
             self.rebuild_days(spark, windows)
