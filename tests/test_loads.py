@@ -93,6 +93,17 @@ def test_upsert_keeps_newest_revision(spark, scratch):
     assert out.where("id = 'e1'").first().mag == 4.4
 
 
+def test_upsert_clears_a_day_whose_event_moved(spark, scratch):
+    path = scratch + "/wh"
+    warehouse.load_rows(staged_rows(spark, [{"id": "a", "properties_time": JAN + 5}, {"id": "b", "properties_time": JAN + 86_400_000}]), path)
+    moved = staged_rows(spark, [{"id": "a", "properties_time": JAN + 86_400_000 + 7,
+                                 "properties_updated": DEFAULTS["properties_updated"] + 10**9}])
+    report = warehouse.upsert_latest(spark, path, moved)
+    assert report.days_emptied == 1
+    out = sorted((r.id, r.event_date) for r in warehouse.read_warehouse(spark, path).collect())
+    assert out == [("a", datetime.date(2015, 1, 2)), ("b", datetime.date(2015, 1, 2))]
+
+
 def _attempts(spark, rows):
     # Made-up fetch attempts of one feed: (fetch_id, window_start, window_end, fetched_at day, status, body).
     return spark.createDataFrame(
@@ -154,6 +165,7 @@ def test_raw_stream_restart_and_replacement(spark, scratch):
     assert run() == ["a2", "a3", "b"]
     broken = _attempts(spark, [(4, *W2, 3, 200, '{"type": "FeatureCollection", "features": [')])
     _drop(spark, src, "batch3", broken)
+    assert run() == ["a2", "a3"]
     q, loader = start_raw_stream(stream_files(spark, src, ATTEMPT_SCHEMA, "*.parquet", recursive=True), root)
     run_until_caught_up(q)
     assert [(r.fetch_id, r.reason) for r in loader.failures(spark).collect()] == [(4, "corrupt")]

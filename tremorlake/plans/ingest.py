@@ -11,8 +11,8 @@ layout, again one folder per feed and window.
 ``load_windows`` turns staged windows into warehouse rows.  A rerun of a
 window must replace its earlier rows, while windows of overlapping
 schedules share days; so the days the windows touch are rebuilt as a
-whole from every staged window that overlaps them, and written with a
-day-level replace.
+whole from every staged window that overlaps them, written with a
+day-level replace, and days left without rows are cleared.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from tremorlake.operators.transform import to_warehouse_rows
 from tremorlake.operators.windows import window_days
 from tremorlake.plans import common
 from tremorlake.plans.sqltext import latest_usable_features_sql, ms_ts, region_sql
-from tremorlake.plans.warehouse import REPLACE, read_warehouse, write_warehouse
+from tremorlake.plans.warehouse import read_warehouse, replace_days
 from tremorlake.schemas import STAGED_FIELDS
 from tremorlake.sources.feed import WINDOW_KEY, attempt_reason, parse_documents, recorded_transport, request_url
 
@@ -160,7 +160,7 @@ def load_windows(spark: SparkSession, staged_path: str, warehouse_path: str, win
     )
     rows = to_warehouse_rows(staged, window_start=F.col("window_start"), window_end=F.col("window_end"))
     rows = rows.join(broadcast_if_small(days, max_broadcast_days), "event_date", "left_semi")
-    write_warehouse(rows, warehouse_path, REPLACE)
+    replace_days(rows, warehouse_path, days.withColumn("year", F.year("event_date")))
 
 
 def feed_backfill(spark: SparkSession, base: str) -> DataFrame:

@@ -15,8 +15,11 @@ leaves the same table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ from tremorlake.plans import common
 from tremorlake.plans.sqltext import WAREHOUSE_COLUMN_LIST, staged_union_sql, warehouse_rows_sql
 from tremorlake.schemas import (
     STAGED_WITH_WINDOW,
+    WAREHOUSE,
     WAREHOUSE_COMPAT_PARTITIONED,
     WAREHOUSE_PARTITIONED,
 )
@@ -62,6 +66,55 @@ def read_warehouse(spark: SparkSession, path: str, compat: bool = False) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def warehouse_days(spark: SparkSession, path: str) -> DataFrame | None:
+    """The (year, event_date) partitions holding rows, or None when the
+    table does not exist yet."""
+    try:
+        return read_warehouse(spark, path).select(*PARTITIONS).distinct()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def clear_days(spark: SparkSession, path: str, days: list) -> int:
+    """Empty the given (year, event_date) partitions of the warehouse.
+
+    A dynamic partition overwrite only replaces partitions it writes rows
+    to, so a day whose rows all went away is cleared with Spark SQL's
+    static-partition ``INSERT OVERWRITE`` of no rows, through a temporary
+    external table over the same folder (dropping it keeps the data)."""
+    if not days:
+        return 0
+    name = f"tremorlake_days_{uuid.uuid4().hex}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in WAREHOUSE_PARTITIONED.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (year, event_date) LOCATION '{path}'")
+    try:
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in WAREHOUSE.fields)
+        for d in days:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (year={int(d['year'])}, event_date=DATE'{d['event_date']}') "
+                f"SELECT {nothing} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    return len(days)
+
+
+def replace_days(rows: DataFrame, path: str, days: DataFrame) -> int:
+    """Write ``rows`` replacing the days they hold, then clear every day
+    of ``days`` (year, event_date) that still holds old rows but received
+    none.  Returns the number of days cleared."""
+    spark = rows.sparkSession
+    write_warehouse(rows, path, REPLACE)
+    existing = warehouse_days(spark, path)
+    if existing is None:
+        return 0
+    emptied = (days.select(*PARTITIONS).distinct().join(existing, PARTITIONS, "left_semi")
+               .join(rows.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti"))
+    return clear_days(spark, path, emptied.collect())
+
+
 @dataclass
 class LoadReport:
     """Rows written and rows the window filter dropped, by reason."""
@@ -186,8 +239,8 @@ def upsert_latest(spark: SparkSession, path: str, staged: DataFrame) -> UpsertRe
     then the newer document, then the later window.  Only days whose
     content changes are rewritten.
 
-    A day whose every row moved to another day cannot be emptied by a
-    partition overwrite; such days are counted in the report."""
+    A day whose every row was superseded by a revision on another day is
+    cleared; such days are counted in the report."""
     cols = WAREHOUSE_PARTITIONED.fieldNames()
     old = read_warehouse(spark, path)
     new = to_warehouse_rows(staged, carry=["metadata_generated", "window_start"])
@@ -203,11 +256,12 @@ def upsert_latest(spark: SparkSession, path: str, staged: DataFrame) -> UpsertRe
     days = old_days.join(kept, PARTITIONS, "full").na.fill(0, ["_old", "_kept", "_new"])
     changed = days.where((F.col("_old") != F.col("_kept")) | (F.col("_new") > 0))
     changed = cut_lineage(changed)
-    emptied = changed.where((F.col("_kept") + F.col("_new")) == 0).count()
+    emptied = changed.where((F.col("_kept") + F.col("_new")) == 0).select(*PARTITIONS).collect()
     rewritten = changed.count()
     if rewritten:
         write_warehouse(best.join(changed.select(*PARTITIONS), PARTITIONS, "left_semi").select(*cols), path, REPLACE)
-    return UpsertReport(rewritten, emptied)
+    clear_days(spark, path, emptied)
+    return UpsertReport(rewritten, len(emptied))
 
 
 def latest_revision_upsert(spark: SparkSession, base: str) -> DataFrame:

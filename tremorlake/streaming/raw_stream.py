@@ -28,7 +28,7 @@ from tremorlake.operators.transform import to_warehouse_rows
 from tremorlake.operators.windows import window_days
 from tremorlake.plans import common
 from tremorlake.plans.ingest import FEED_BACKFILL_SQL
-from tremorlake.plans.warehouse import REPLACE, read_warehouse, write_warehouse
+from tremorlake.plans.warehouse import read_warehouse, replace_days
 from tremorlake.schemas import STAGED_FIELDS
 from tremorlake.sources.feed import WINDOW_KEY, attempt_reason, parse_documents
 from tremorlake.streaming.common import run_until_caught_up, stream_table
@@ -96,7 +96,7 @@ class RawLoader:
         live = store.join(current, STORE_KEY, "left_semi")
         out = to_warehouse_rows(live, window_start=F.col("window_start"), window_end=F.col("window_end"))
         out = out.join(broadcast_if_small(days, self.max_broadcast_days), "event_date", "left_semi")
-        write_warehouse(out, self.warehouse, REPLACE)
+        replace_days(out, self.warehouse, days.withColumn("year", F.year("event_date")))
 
     def failures(self, spark: SparkSession) -> DataFrame:
         """Windows whose current attempt cannot be loaded, with the reason."""
