@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import document, feature, staged_rows
 from tremorlake.functions.text import region_of

@@ -23,7 +23,6 @@ from tremorlake.operators.revisions import REVISION_ORDER, newest_revision
 from tremorlake.operators.transform import AFTER, BEFORE, KEPT, NULL_TIME, staged_window_end, window_check
 from tremorlake.plans import common
 from tremorlake.plans.sqltext import date_ms, endtime_sql, ms_ts, staged_union_sql
-from tremorlake.schemas import STAGED_COLUMNS
 from tremorlake.sources.feed import WINDOW_KEY, attempt_reason, parse_documents
 
 ATTEMPT_COLUMNS = ["fetch_id", "feed_id", "window_start", "window_end", "request_url", "fetched_at",
@@ -291,5 +290,3 @@ WHERE properties_time IS NOT NULL AND properties_time < {WAREHOUSE_PERIOD_END_MS
 UNION ALL
 SELECT DISTINCT id, 'missing_in_staged' AS side FROM warehouse_events WHERE id NOT IN (SELECT id FROM s)
 """
-
-__all__ = ["STAGED_COLUMNS"]
