@@ -169,3 +169,11 @@ def test_raw_stream_restart_and_replacement(spark, scratch):
     q, loader = start_raw_stream(stream_files(spark, src, ATTEMPT_SCHEMA, "*.parquet", recursive=True), root)
     run_until_caught_up(q)
     assert [(r.fetch_id, r.reason) for r in loader.failures(spark).collect()] == [(4, "corrupt")]
+
+
+def test_stream_load_equals_batch_backfill(spark, sf001):
+    from tremorlake.streaming.raw_stream import raw_stream_load
+
+    batch = sorted(tuple(r) for r in ingest.feed_backfill(spark, sf001).collect())
+    stream = sorted(tuple(r) for r in raw_stream_load(spark, sf001).collect())
+    assert batch == stream and batch
