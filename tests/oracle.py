@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same
+"""Comparing a Spark result with a DuckDB statement over the same
 Parquet tables."""
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def _key(r):
 
 def assert_same_rows(spark_df, sql: str, base: str, rel: float = 1e-9, ordered: bool = False) -> int:
     """Assert the Spark DataFrame holds the same multiset of rows as the
-    reference query, column by column in order; returns the row count."""
+    DuckDB statement, column by column in order; returns the row count."""
     got_pdf = spark_df.toPandas()
     want_pdf = duckdb_frame(sql, base)
     assert list(got_pdf.columns) == list(want_pdf.columns), (list(got_pdf.columns), list(want_pdf.columns))

@@ -1,5 +1,5 @@
-"""Plain-Python versions of the iterative jobs, for checking the Spark
-jobs on small inputs."""
+"""Plain-Python, one-machine versions of the iterative jobs, for checking
+the Spark jobs on small inputs."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.reference_algorithms import gardner_knopoff, haversine, id_groups
+from tests.plain_versions import gardner_knopoff, haversine, id_groups
 from tremorlake.functions.text import region_of
 from tremorlake.functions.timefn import epoch_ms_to_ntz
 from tremorlake.operators.components import connected_components

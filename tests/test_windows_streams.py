@@ -12,7 +12,7 @@ from tremorlake.streaming import staged_stream
 from tremorlake.streaming.common import read_upserted, run_until_caught_up, stream_files
 
 
-def test_reference_schedules(spark):
+def test_monthly_and_split_schedules(spark):
     d = datetime.date
     sched = spark.createDataFrame([
         (1, [1], d(2013, 1, 1), d(2023, 11, 1)),

@@ -1,5 +1,6 @@
-"""Pieces of DuckDB SQL shared by the reference queries that the test
-suite runs against the same tables, to check the Spark jobs."""
+"""Pieces of DuckDB SQL shared by the statements that say, independently
+of Spark, what each job returns; the test suite runs them over the same
+tables and compares."""
 
 from __future__ import annotations
 
