@@ -290,3 +290,45 @@ WHERE properties_time IS NOT NULL AND properties_time < {WAREHOUSE_PERIOD_END_MS
 UNION ALL
 SELECT DISTINCT id, 'missing_in_staged' AS side FROM warehouse_events WHERE id NOT IN (SELECT id FROM s)
 """
+
+
+def day_coverage(warehouse: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per warehouse day (within the span the warehouse covers): distinct
+    event ids loaded, distinct ids staged inside their window for that day,
+    and how many are only on one side."""
+    wh = warehouse.select("event_date", "id").distinct().withColumn("_w", F.lit(True))
+    span = warehouse.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
+    t = F.col("properties_time")
+    inside = window_check(t, F.col("window_start"), staged_window_end()) == KEPT
+    st = staged.where(inside).select(F.to_date(epoch_ms_to_ntz(t)).alias("event_date"), "id")
+    st = st.where(F.col("event_date").between(F.lit(span["lo"]), F.lit(span["hi"]))).distinct()
+    st = st.select("event_date", "id", F.lit(True).alias("_s"))
+    both = wh.join(st, ["event_date", "id"], "full")
+    return both.groupBy("event_date").agg(
+        F.count(F.when(F.col("_w"), 1)).alias("warehouse_ids"),
+        F.count(F.when(F.col("_s"), 1)).alias("staged_ids"),
+        F.count(F.when(F.col("_w") & F.col("_s"), 1)).alias("common_ids"),
+        F.count(F.when(F.col("_w") & F.col("_s").isNull(), 1)).alias("only_warehouse"),
+        F.count(F.when(F.col("_s") & F.col("_w").isNull(), 1)).alias("only_staged"),
+    )
+
+
+def warehouse_day_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Which warehouse days disagree with what the staged zone holds for them."""
+    return day_coverage(common.table(spark, base, common.WAREHOUSE), common.staged_all(spark, base))
+
+
+WAREHOUSE_DAY_COVERAGE_SQL = f"""
+WITH w AS (SELECT DISTINCT event_date, id FROM warehouse_events),
+span AS (SELECT min(event_date) AS lo, max(event_date) AS hi FROM warehouse_events),
+s AS (SELECT DISTINCT CAST({ms_ts('properties_time')} AS DATE) AS event_date, id FROM {staged_union_sql()}
+      WHERE properties_time >= {date_ms('window_start')} AND properties_time < {date_ms(endtime_sql())}),
+s2 AS (SELECT s.* FROM s, span WHERE s.event_date BETWEEN span.lo AND span.hi)
+SELECT coalesce(w.event_date, s2.event_date) AS event_date,
+       count(w.id) AS warehouse_ids, count(s2.id) AS staged_ids,
+       count(*) FILTER (WHERE w.id IS NOT NULL AND s2.id IS NOT NULL) AS common_ids,
+       count(*) FILTER (WHERE s2.id IS NULL) AS only_warehouse,
+       count(*) FILTER (WHERE w.id IS NULL) AS only_staged
+FROM w FULL JOIN s2 ON w.event_date = s2.event_date AND w.id = s2.id
+GROUP BY 1
+"""
