@@ -10,11 +10,13 @@ coordinate_validity    staged rows with missing or impossible positions
 staged_drift_union     drifted and current staged files as one table
 revision_changes       warehouse revision vs newest staged revision
 warehouse_gap_report   events missing on either side of the warehouse
+warehouse_day_coverage per day, ids loaded vs ids staged for that day
+feed_revision_drift    what each refetch of a window changed
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.config import run_dir
@@ -332,3 +334,56 @@ SELECT coalesce(w.event_date, s2.event_date) AS event_date,
 FROM w FULL JOIN s2 ON w.event_date = s2.event_date AND w.id = s2.id
 GROUP BY 1
 """
+
+
+def revision_drift(attempts: DataFrame) -> DataFrame:
+    """For each usable attempt that follows an earlier usable attempt of
+    the same window: distinct events, and events added, removed and
+    revised (newest revision time changed) since that earlier attempt."""
+    docs = parse_documents(attempts.select(*ATTEMPT_COLUMNS)).where(attempt_reason().isNull())
+    feats = docs.select("fetch_id", F.explode("doc.features").alias("f")).select(
+        "fetch_id", F.col("f.id").alias("id"), F.col("f.properties.updated").alias("updated")
+    ).where(F.col("id").isNotNull())
+    per_id = feats.groupBy("fetch_id", "id").agg(F.max("updated").alias("updated"))
+    order = Window.partitionBy(*WINDOW_KEY).orderBy("fetched_at", "fetch_id")
+    chain = docs.select(*WINDOW_KEY, "fetch_id", "fetched_at").withColumn("previous_fetch_id", F.lag("fetch_id").over(order))
+    chain = chain.where(F.col("previous_fetch_id").isNotNull()).select(*WINDOW_KEY, "fetch_id", "previous_fetch_id")
+    links = chain.select("fetch_id", "previous_fetch_id")
+    cur = per_id.join(links, "fetch_id").select("fetch_id", "id", F.col("updated").alias("_cur"))
+    prev = per_id.select(F.col("fetch_id").alias("previous_fetch_id"), "id", F.col("updated").alias("_prev")).join(
+        links, "previous_fetch_id").select("fetch_id", "id", "_prev")
+    both = cur.withColumn("_in_cur", F.lit(True)).join(prev.withColumn("_in_prev", F.lit(True)), ["fetch_id", "id"], "full")
+    counts = both.groupBy("fetch_id").agg(
+        F.count(F.when(F.col("_in_cur"), 1)).alias("events"),
+        F.count(F.when(F.col("_in_cur") & F.col("_in_prev").isNull(), 1)).alias("added"),
+        F.count(F.when(F.col("_in_prev") & F.col("_in_cur").isNull(), 1)).alias("removed"),
+        F.count(F.when(F.col("_in_cur") & F.col("_in_prev") & ~F.col("_cur").eqNullSafe(F.col("_prev")), 1)).alias("revised"),
+    )
+    return chain.join(counts, "fetch_id", "left").select(
+        *WINDOW_KEY, "fetch_id", "previous_fetch_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("events", "added", "removed", "revised")],
+    )
+
+
+def feed_revision_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How much each refetch of a window changed the events it returns."""
+    return revision_drift(common.table(spark, base, common.FEED_BODIES))
+
+
+FEED_REVISION_DRIFT_SQL = """
+WITH u AS (SELECT * FROM feed_bodies WHERE http_status = 200 AND json_valid(body)
+             AND body ->> '$.type' = 'FeatureCollection' AND json_type(body, '$.features') = 'ARRAY'),
+c AS (SELECT feed_id, window_start, window_end, fetch_id,
+             lag(fetch_id) OVER (PARTITION BY feed_id, window_start, window_end ORDER BY fetched_at, fetch_id) AS prev
+      FROM u),
+f AS (SELECT fetch_id, f ->> '$.id' AS id, max(TRY_CAST(f ->> '$.properties.updated' AS BIGINT)) AS upd
+      FROM (SELECT fetch_id, unnest(json_extract(body, '$.features[*]')) AS f FROM u)
+      WHERE f ->> '$.id' IS NOT NULL GROUP BY 1, 2)
+SELECT c.feed_id, c.window_start, c.window_end, c.fetch_id, c.prev AS previous_fetch_id,
+  (SELECT count(*) FROM f WHERE f.fetch_id = c.fetch_id) AS events,
+  (SELECT count(*) FROM f a WHERE a.fetch_id = c.fetch_id AND a.id NOT IN (SELECT id FROM f b WHERE b.fetch_id = c.prev)) AS added,
+  (SELECT count(*) FROM f b WHERE b.fetch_id = c.prev AND b.id NOT IN (SELECT id FROM f a WHERE a.fetch_id = c.fetch_id)) AS removed,
+  (SELECT count(*) FROM f a JOIN f b ON a.id = b.id WHERE a.fetch_id = c.fetch_id AND b.fetch_id = c.prev
+     AND a.upd IS DISTINCT FROM b.upd) AS revised
+FROM c WHERE c.prev IS NOT NULL
+"""
