@@ -177,3 +177,23 @@ def test_stream_load_equals_batch_backfill(spark, sf001):
     batch = sorted(tuple(r) for r in ingest.feed_backfill(spark, sf001).collect())
     stream = sorted(tuple(r) for r in raw_stream_load(spark, sf001).collect())
     assert batch == stream and batch
+
+
+def test_http_transport_fetches_inside_tasks(spark, scratch):
+    from tremorlake.sources.feed import http_transport
+
+    folder = os.path.join(scratch, "endpoint")
+    os.makedirs(folder)
+    # Made-up endpoint: one document file per window, read through file:// URLs.
+    docs = {W1: document([feature("a", [1.0, 2.0, 3.0], time=T1)]), W2: document([feature("b", [1.0, 2.0, 3.0], time=T2)])}
+    for (ws, we), body in docs.items():
+        with open(os.path.join(folder, f"{ws}.json"), "w") as f:
+            f.write(body)
+    windows = spark.createDataFrame(
+        [(1, ws, we, f"file://{folder}/{ws}.json#") for ws, we in docs] + [(1, datetime.date(2022, 1, 15), datetime.date(2022, 1, 22), f"file://{folder}/missing#")],
+        "feed_id long, window_start date, window_end date, base_url string",
+    )
+    res = ingest.ingest_windows(spark, windows, lambda r: http_transport(r, parallelism=2),
+                                scratch + "/raw", scratch + "/staged", scratch + "/fail")
+    assert sorted(r.id for r in ingest.read_staged_zone(spark, res.staged_path).collect()) == ["a", "b"]
+    assert [r.reason for r in res.failures.collect()] == ["no_response"]

@@ -60,7 +60,8 @@ def http_transport(requests: DataFrame, parallelism: int, timeout_s: float = 60.
                 at.append(datetime.datetime.utcnow())
                 try:
                     with urllib.request.urlopen(url, timeout=timeout_s) as r:
-                        status.append(r.status)
+                        # A file:// read that succeeds has no status code; count it as 200.
+                        status.append(r.status if r.status is not None else 200)
                         ctype.append(r.headers.get_content_type())
                         body.append(r.read().decode("utf-8", errors="replace"))
                 except urllib.error.HTTPError as e:
@@ -75,7 +76,9 @@ def http_transport(requests: DataFrame, parallelism: int, timeout_s: float = 60.
                 fetched_at=at, http_status=pd.array(status, dtype="Int32"), content_type=ctype, body=body
             )
 
-    return requests.repartition(parallelism).mapInPandas(fetch, RESPONSE_SCHEMA)
+    return requests.repartition(parallelism).mapInPandas(fetch, RESPONSE_SCHEMA).withColumn(
+        "fetch_id", F.lit(None).cast("long")
+    )
 
 
 def latest_attempts(attempts: DataFrame) -> DataFrame:
