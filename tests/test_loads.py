@@ -56,6 +56,8 @@ def test_report_counts_dropped_rows(spark, scratch):
                                {"id": "c", "properties_time": JAN - 1}, {"id": "d", "properties_time": JAN + 40 * 86_400_000}])
     report = warehouse.load_rows(rows, scratch + "/wh")
     assert (report.loaded, report.null_time, report.before_window, report.at_or_after_end) == (1, 1, 1, 1)
+    report.save(spark, scratch + "/report")
+    assert spark.read.parquet(scratch + "/report").select("loaded", "null_time").collect()[0] == (1, 1)
 
 
 def test_layout_partitions_and_region_order(spark, scratch):

@@ -128,6 +128,13 @@ class LoadReport:
     def dropped(self) -> int:
         return self.null_time + self.before_window + self.at_or_after_end
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Append this report as one row of a small Parquet table."""
+        spark.createDataFrame(
+            [(self.loaded, self.null_time, self.before_window, self.at_or_after_end)],
+            "loaded long, null_time long, before_window long, at_or_after_end long",
+        ).withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(path)
+
 
 def load_rows(staged: DataFrame, output: str, compat: bool = False, mode: str = APPEND) -> LoadReport:
     """Transform staged rows, drop those outside their window, and write
@@ -148,17 +155,24 @@ def load_rows(staged: DataFrame, output: str, compat: bool = False, mode: str =
     return LoadReport(int(m[KEPT]), int(m[NULL_TIME]), int(m[BEFORE]), int(m[AFTER]))
 
 
-def load_staged(spark: SparkSession, input_path: str, output: str, compat: bool = False, mode: str = APPEND) -> LoadReport:
+def load_staged(spark: SparkSession, input_path: str, output: str, compat: bool = False, mode: str = APPEND,
+                report_path: str | None = None) -> LoadReport:
     """Load staged Parquet at ``input_path`` into the warehouse at ``output``,
-    reading the files under the fixed staged schema."""
+    reading the files under the fixed staged schema.  The counts of loaded
+    and dropped rows are returned and, with ``report_path``, appended to a
+    report table there."""
     staged = spark.read.schema(STAGED_WITH_WINDOW).parquet(input_path)
-    return load_rows(staged, output, compat, mode)
+    report = load_rows(staged, output, compat, mode)
+    if report_path:
+        report.save(spark, report_path)
+    return report
 
 
 def staged_to_warehouse(spark: SparkSession, base: str) -> DataFrame:
     """Append the staged table to a fresh warehouse and read it back."""
-    out = run_dir(spark, "staged_to_warehouse") + "/warehouse"
-    load_staged(spark, common.table_path(base, common.STAGED), out)
+    root = run_dir(spark, "staged_to_warehouse")
+    out = root + "/warehouse"
+    load_staged(spark, common.table_path(base, common.STAGED), out, report_path=root + "/load_report")
     return read_warehouse(spark, out)
 
 
@@ -168,8 +182,9 @@ STAGED_TO_WAREHOUSE_SQL = f"SELECT * FROM {warehouse_rows_sql('staged_events')}"
 def staged_to_warehouse_compat(spark: SparkSession, base: str) -> DataFrame:
     """The same load in the original layout: staged coordinate names,
     coordinates as text, year of the window start."""
-    out = run_dir(spark, "staged_to_warehouse_compat") + "/warehouse"
-    load_staged(spark, common.table_path(base, common.STAGED), out, compat=True)
+    root = run_dir(spark, "staged_to_warehouse_compat")
+    out = root + "/warehouse"
+    load_staged(spark, common.table_path(base, common.STAGED), out, compat=True, report_path=root + "/load_report")
     return read_warehouse(spark, out, compat=True)
 
 
