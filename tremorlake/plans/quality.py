@@ -12,6 +12,7 @@ revision_changes       warehouse revision vs newest staged revision
 warehouse_gap_report   events missing on either side of the warehouse
 warehouse_day_coverage per day, ids loaded vs ids staged for that day
 feed_revision_drift    what each refetch of a window changed
+window_completeness    declared vs returned vs kept features per window
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tremorlake.operators.revisions import REVISION_ORDER, newest_revision
 from tremorlake.operators.transform import AFTER, BEFORE, KEPT, NULL_TIME, staged_window_end, window_check
 from tremorlake.plans import common
 from tremorlake.plans.sqltext import date_ms, endtime_sql, ms_ts, staged_union_sql
-from tremorlake.sources.feed import WINDOW_KEY, attempt_reason, parse_documents
+from tremorlake.sources.feed import WINDOW_KEY, attempt_reason, latest_attempts, parse_documents
 
 ATTEMPT_COLUMNS = ["fetch_id", "feed_id", "window_start", "window_end", "request_url", "fetched_at",
                    "http_status", "content_type", "body"]
@@ -387,3 +388,61 @@ SELECT c.feed_id, c.window_start, c.window_end, c.fetch_id, c.prev AS previous_f
      AND a.upd IS DISTINCT FROM b.upd) AS revised
 FROM c WHERE c.prev IS NOT NULL
 """
+
+
+def completeness(attempts: DataFrame) -> DataFrame:
+    """Per window with a usable newest attempt: declared and returned
+    feature counts and how many features the window filter keeps, finds
+    without a time, or finds outside the window.  Counting runs on the
+    feature array with higher-order functions, so nothing is exploded."""
+    latest = latest_attempts(attempts.select(*ATTEMPT_COLUMNS))
+    docs = parse_documents(latest).where(attempt_reason().isNull())
+    lo, hi = date_to_ms("window_start"), date_to_ms("window_end")
+    feats = F.col("doc.features")
+
+    def count_where(pred):
+        return F.size(F.filter(feats, pred)).cast("long")
+
+    def t(f):
+        return f["properties"]["time"]
+
+    out = docs.select(
+        *WINDOW_KEY, "fetch_id",
+        F.col("doc.metadata.count").alias("declared_count"),
+        F.size(feats).cast("long").alias("features"),
+        count_where(lambda f: t(f).isNotNull() & (t(f) >= lo) & (t(f) < hi)).alias("in_window"),
+        count_where(lambda f: t(f).isNull()).alias("null_time"),
+    )
+    return out.withColumns({
+        "outside_window": F.col("features") - F.col("in_window") - F.col("null_time"),
+        "count_matches": F.coalesce(F.col("declared_count") == F.col("features"), F.lit(False)),
+    })
+
+
+def window_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each window's current response holds what it declares and
+    what share of it the warehouse load will keep."""
+    return completeness(common.table(spark, base, common.FEED_BODIES))
+
+
+WINDOW_COMPLETENESS_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY feed_id, window_start, window_end
+                                   ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM feed_bodies) WHERE rn = 1),
+u AS (SELECT * FROM l WHERE http_status = 200 AND json_valid(body) AND body ->> '$.type' = 'FeatureCollection'
+        AND json_type(body, '$.features') = 'ARRAY'),
+f AS (SELECT fetch_id, TRY_CAST(f ->> '$.properties.time' AS BIGINT) AS t
+      FROM (SELECT fetch_id, unnest(json_extract(body, '$.features[*]')) AS f FROM u))
+SELECT u.feed_id, u.window_start, u.window_end, u.fetch_id,
+  TRY_CAST(u.body ->> '$.metadata.count' AS BIGINT) AS declared_count,
+  CAST(json_array_length(u.body, '$.features') AS BIGINT) AS features,
+  (SELECT count(*) FROM f WHERE f.fetch_id = u.fetch_id AND t >= epoch_ms(CAST(u.window_start AS TIMESTAMP))
+     AND t < epoch_ms(CAST(u.window_end AS TIMESTAMP))) AS in_window,
+  (SELECT count(*) FROM f WHERE f.fetch_id = u.fetch_id AND t IS NULL) AS null_time,
+  CAST(json_array_length(u.body, '$.features') AS BIGINT)
+   - (SELECT count(*) FROM f WHERE f.fetch_id = u.fetch_id AND t >= epoch_ms(CAST(u.window_start AS TIMESTAMP))
+        AND t < epoch_ms(CAST(u.window_end AS TIMESTAMP)))
+   - (SELECT count(*) FROM f WHERE f.fetch_id = u.fetch_id AND t IS NULL) AS outside_window,
+  coalesce(TRY_CAST(u.body ->> '$.metadata.count' AS BIGINT) = json_array_length(u.body, '$.features'), false)
+    AS count_matches
+FROM u
+"""
