@@ -43,7 +43,7 @@ def _fingerprint(e: DataFrame) -> tuple[int, int]:
     return int(r["n"]), int(r["h"] or 0)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``component`` (smallest node of its component) for every node.
 
     ``edges`` has ``src`` and ``dst``; ``nodes`` has ``node`` and may hold
