@@ -43,24 +43,36 @@ def _fingerprint(e: DataFrame) -> tuple[int, int]:
     return int(r["n"]), int(r["h"] or 0)
 
 
+def _labels(e: DataFrame) -> DataFrame:
+    return e.groupBy("src").agg(F.min("dst").alias("_m")).select(
+        F.col("src").alias("node"), F.least("src", "_m").alias("component")
+    )
+
+
+def _consistent(e: DataFrame, labels: DataFrame) -> bool:
+    """Whether both ends of every edge carry the same label."""
+    a = labels.select(F.col("node").alias("src"), F.col("component").alias("ca"))
+    b = labels.select(F.col("node").alias("dst"), F.col("component").alias("cb"))
+    return e.join(a, "src").join(b, "dst").where(F.col("ca") != F.col("cb")).isEmpty()
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``component`` (smallest node of its component) for every node.
 
     ``edges`` has ``src`` and ``dst``; ``nodes`` has ``node`` and may hold
-    nodes without edges.  Fails if the rounds do not settle."""
+    nodes without edges.  Rounds run until the edge table stops changing
+    and every edge joins two nodes of one label; fails if that takes more
+    than ``max_rounds``."""
     e = cut_lineage(_undirected(edges))
     prev = _fingerprint(e)
     for _ in range(max_rounds):
         e = cut_lineage(_small_star(_large_star(e)))
         cur = _fingerprint(e)
-        if cur == prev:
+        if cur == prev and _consistent(e, _labels(e)):
             break
         prev = cur
     else:
         raise RuntimeError("connected components did not converge")
-    star = e.groupBy("src").agg(F.min("dst").alias("_m")).select(
-        F.col("src").alias("node"), F.least("src", "_m").alias("component")
-    )
-    return nodes.select("node").distinct().join(star, "node", "left").select(
+    return nodes.select("node").distinct().join(_labels(e), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
