@@ -72,23 +72,44 @@ def _fullest(left: dict[int, int], capacity: int) -> Counter:
     return fill
 
 
-def _first_plan(widths: np.ndarray, orders: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+class _Plan:
+    """One pattern (column) per width, the inverse of that matrix, and how
+    often each pattern is used.  Sums are written out, as a matrix this small
+    gains nothing from threads."""
+
+    def __init__(self, widths: np.ndarray, capacity: int):
+        alone = (capacity // widths).astype(float)
+        self.patterns, self.inverse, self.uses = np.diag(alone), np.diag(1 / alone), np.zeros(len(widths))
+
+    def change(self, pattern: np.ndarray) -> np.ndarray:
+        """How the uses of the other patterns fall for one use of ``pattern``."""
+        return (self.inverse * pattern).sum(axis=1)
+
+    def replace(self, column: int, pattern: np.ndarray, change: np.ndarray) -> None:
+        row = self.inverse[column] / change[column]
+        self.inverse -= np.outer(change, row)
+        self.inverse[column] = row
+        self.patterns[:, column] = pattern
+
+
+def _first_plan(widths: np.ndarray, orders: np.ndarray, capacity: int) -> _Plan:
     """A plan that fills the widest order left as well as it can until one width
-    runs out, again and again.  It has one pattern (column) per width."""
+    runs out, again and again."""
+    plan = _Plan(widths, capacity)
     left = dict(zip(widths.tolist(), orders.tolist(), strict=True))
     at = {w: k for k, w in enumerate(widths.tolist())}
-    basis, uses = np.diag((capacity // widths).astype(float)), np.zeros(len(widths))
     while left:
         copies = _fullest({w: math.ceil(n) for w, n in left.items()}, capacity)
         ends = min(copies, key=lambda w: left[w] / copies[w])
-        times = left[ends] / copies[ends]
-        basis[:, at[ends]] = 0
+        times, pattern = left[ends] / copies[ends], np.zeros(len(widths))
         for w, c in copies.items():
-            basis[at[w], at[ends]] = c
+            pattern[at[w]] = c
             left[w] -= c * times
-        uses[at[ends]] = times
+        # No earlier pattern holds a width that is still left, so the new column always fits in.
+        plan.replace(at[ends], pattern, plan.change(pattern))
+        plan.uses[at[ends]] = times
         left = {w: n for w, n in left.items() if n > 1e-9 and w != ends}
-    return basis, uses
+    return plan
 
 
 def _relaxed_plan(widths: np.ndarray, orders: np.ndarray, capacity: int, slack: float = 5e-4) -> list[tuple[np.ndarray, float]]:
@@ -97,30 +118,27 @@ def _relaxed_plan(widths: np.ndarray, orders: np.ndarray, capacity: int, slack:
     The dual prices bound how far the plan is from the best one.  It is good
     enough within ``slack`` of it, or once as many steps as there are widths
     have gained less than that."""
-    basis, uses = _first_plan(widths, orders, capacity)
-    inverse = np.linalg.inv(basis)
+    plan = _first_plan(widths, orders, capacity)
     step, before = 0, np.inf
     while True:
         if step % len(widths) == 0:
-            if uses.sum() >= before * (1 - slack):
-                return list(zip(basis.T, uses.tolist(), strict=True))
-            before = uses.sum()
+            if plan.uses.sum() >= before * (1 - slack):
+                break
+            before = plan.uses.sum()
         step += 1
-        prices = inverse.sum(axis=0)
+        prices = plan.inverse.sum(axis=0)
         pattern = _best_fill(widths, prices, capacity)
-        change = inverse @ pattern
+        change = plan.change(pattern)
         falls = change > 1e-9
-        if prices @ pattern <= 1 + slack or not falls.any():
-            return list(zip(basis.T, uses.tolist(), strict=True))
+        if (prices * pattern).sum() <= 1 + slack or not falls.any():
+            break
         ratios = np.full(len(widths), np.inf)
-        ratios[falls] = np.maximum(uses[falls], 0) / change[falls]
+        ratios[falls] = np.maximum(plan.uses[falls], 0) / change[falls]
         leaves = int(ratios.argmin())
-        uses -= ratios[leaves] * change
-        uses[leaves] = ratios[leaves]
-        basis[:, leaves] = pattern
-        row = inverse[leaves] / change[leaves]
-        inverse -= np.outer(change, row)
-        inverse[leaves] = row
+        plan.uses -= ratios[leaves] * change
+        plan.uses[leaves] = ratios[leaves]
+        plan.replace(leaves, pattern, change)
+    return list(zip(plan.patterns.T, plan.uses.tolist(), strict=True))
 
 
 def plan_patterns(orders: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:

@@ -80,7 +80,7 @@ def train(texts: list[str | None], good: list[int], dims: int = 16, epochs: int
     for _ in range(epochs):
         for i in rng.permutation(len(bags)):
             rows, share = bags[i]
-            mean = share @ vectors[rows]
+            mean = np.einsum("i,ij->j", share, vectors[rows])
             out = np.exp(layer @ mean + bias)
             slope = (out / out.sum()).astype(np.float32)
             slope[good[i]] -= 1
@@ -91,7 +91,7 @@ def train(texts: list[str | None], good: list[int], dims: int = 16, epochs: int
             # Rows that a text uses often move most; the factor undoes the averaging.
             vectors[rows] -= np.minimum(share * len(rows), 1)[:, None] * back
             step += 1
-    return QualityModel(vectors @ (layer[1] - layer[0]), float(bias[1] - bias[0]))
+    return QualityModel(np.einsum("ij,j->i", vectors, layer[1] - layer[0]), float(bias[1] - bias[0]))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -31,7 +31,7 @@ def _byte_chars() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-_BYTE_CHARS = _byte_chars()
+BYTE_CHARS = _byte_chars()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,6 +45,11 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def words_of(text: str) -> list[str]:
+    """``text`` cut at every space before a non-space, without those spaces."""
+    return _BEFORE_WORD.split(text) if _SPACE_RUN.search(text) else text.split(" ")
+
+
 class TextEncoder:
     """Encodes whole texts exactly as ``Tokenizer.encode`` without special tokens.
 
@@ -92,7 +97,7 @@ class TextEncoder:
             if self._lower:
                 letters = letters.lower()
             if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(_BYTE_CHARS)
+                letters = letters.encode().decode("latin-1").translate(BYTE_CHARS)
             return self._piece(self._lead + letters)
         return self._steps(" " + word)
 
@@ -110,8 +115,7 @@ class TextEncoder:
             return b""
         if any(s in text for s in self._special):
             return self._whole(text)
-        words = _BEFORE_WORD.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        first, rest = words[0], words[1:]
+        first, *rest = words_of(text)
         known = self._words.__getitem__
         head = self._steps(first) if first else b""
         try:
