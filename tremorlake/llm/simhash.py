@@ -22,7 +22,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.store import stored
@@ -117,7 +117,7 @@ def _children(values, depth, budget, a, a_end, b, b_end, bits):
     return [np.concatenate(x) for x in zip(*out, strict=True)]
 
 
-def _turned(value: F.Column, width: int, by: int) -> F.Column:
+def _turned(value: Column, width: int, by: int) -> Column:
     """The lowest ``width`` bits turned left by ``by``; the others stay."""
     if not by:
         return value
@@ -164,33 +164,58 @@ def near_links(fingerprints: DataFrame, max_bits: int, max_block_rows: int = 1_0
     return placed.mapInPandas(link, "src long, dst long")
 
 
-def near_duplicates(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row: the smallest
-    ``doc_id`` that near-duplicate links reach from it, itself included.
-
-    Links join fingerprints over ``words``-word shingles that differ in at
-    most ``max_bits`` bits.  Null and empty texts have fingerprint zero.  A
-    component of rows without a ``doc_id`` has no id."""
+def _near_groups(docs: DataFrame, words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``text_key`` and ``fingerprint`` of every row, and the ``group``
+    of every distinct fingerprint with the smallest ``doc_id`` under it."""
 
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "fingerprint": [fingerprint(t, words) for t in b["text"]]})
+            yield b[["doc_id", "text_key"]].assign(fingerprint=[fingerprint(t, words) for t in b["text"]])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = stored(texts.mapInPandas(prints, "doc_id long, fingerprint long"), "simhash")
+    texts = docs.select(F.col("doc_id").cast("long"), _text_key(), F.col("text").cast("string"))
+    rows = stored(texts.mapInPandas(prints, "doc_id long, text_key long, fingerprint long"), "simhash")
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     links = stored(near_links(distinct.select("fingerprint"), max_bits), "simhash-links")
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
     groups = connected_components(links, nodes)
-    # Fingerprints without links are components of their own.
-    grouped = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+    # Fingerprints without links are groups of their own.
+    return rows, distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")
     )
+
+
+def _text_key() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_key")
+
+
+def near_duplicates(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id`` of every row: the smallest
+    ``doc_id`` that near-duplicate links reach from it, itself included.
+
+    Links join fingerprints over ``words``-word shingles that differ in at
+    most ``max_bits`` bits.  Null and empty texts have fingerprint zero.  A
+    component of rows without a ``doc_id`` has no id."""
+    rows, grouped = _near_groups(docs, words, max_bits)
     first = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
     ids = grouped.join(first, "group").select("fingerprint", "component_id")
     return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, all columns kept.
+
+    The smallest ``doc_id`` stays; rows without one stay only if their whole
+    group has none."""
+    rows, grouped = _near_groups(docs, words, max_bits)
+    identity = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")
+    stays = rows.join(grouped, "fingerprint").groupBy("group").agg(F.min(identity).alias("row")).select(
+        F.coalesce(F.col("row.doc_id").cast("string"), F.lit("none")).alias("id"), "row.text_key"
+    )
+    keyed = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("id"), _text_key())
+    # Rows equal in id and text are still together here; one of them is enough.
+    return keyed.join(stays, ["id", "text_key"], "left_semi").dropDuplicates(["id", "text_key"]).select("doc.*")
+
+
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, 3 bits.
 
