@@ -30,6 +30,10 @@ from tremorlake.sources.tables import read_table
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
 
+#: Documents whose ids are counted together.
+_COUNTED = 256
+
+
 def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit ranks."""
     ranks = ranks.astype("<u4")
@@ -74,24 +78,31 @@ def write_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int)
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer.value)
+        encoder, total = text_encoder(tokenizer.value), np.zeros(0, np.int64)
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "planes": [_planes(encoder.encode(t) + end) for t in b["text"]]})
+            planes = []
+            for at in range(0, len(b), _COUNTED):
+                ids = [encoder.encode(t) + end for t in b["text"].iloc[at : at + _COUNTED]]
+                seen = np.bincount(np.frombuffer(b"".join(ids), "<u4"))
+                if len(seen) > len(total):
+                    seen, total = total, seen
+                total[: len(seen)] += seen
+                planes += map(_planes, ids)
+            yield pd.DataFrame({"doc_id": b["doc_id"], "planes": planes, "counts": None})
+        # The last row of a task has no document but says how often each id occurred.
+        yield pd.DataFrame({"doc_id": [None], "planes": [None], "counts": [total.tobytes()]})
 
-    ids = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    encoded = stored(ids.mapInPandas(encode, "doc_id long, planes binary"), "token-archive")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    written = stored(texts.mapInPandas(encode, "doc_id long, planes binary, counts binary"), "token-archive")
+    encoded = written.where(F.col("planes").isNotNull()).select("doc_id", "planes")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, np.int64)
         for b in batches:
-            for planes in b["planes"]:
-                seen = np.bincount(_from_planes(planes))
-                if len(seen) > len(total):
-                    seen, total = total, seen
-                total[: len(seen)] += seen
-        yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
+            for counts in b["counts"]:
+                total = np.frombuffer(counts, np.int64)
+                yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
 
-    counts = encoded.select("planes").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = written.where(F.col("counts").isNotNull()).select("counts").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     ranking = counts.toPandas().sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy()
     rank_of = np.zeros(int(ranking.max(initial=0)) + 1, np.uint32)
     rank_of[ranking] = np.arange(len(ranking))

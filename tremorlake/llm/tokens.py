@@ -56,7 +56,7 @@ class TextEncoder:
     ``max_words`` bounds the worker's memory: a full table of known words
     is emptied and filled again."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 900_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 700_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -87,7 +87,7 @@ class TextEncoder:
         A run of Latin letters is one piece and closing marks after it are
         another, so such words skip the normaliser and the split pattern."""
         letters = word.rstrip(_MARKS)
-        if letters.isalpha() and max(letters) < "\u0100":
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0100"):
             if len(letters) < len(word):
                 marks = word[len(letters) :]
                 if marks not in self._marks:
