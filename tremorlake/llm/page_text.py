@@ -50,6 +50,9 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 SCOPES = set("ul ol dl table article section div main aside nav body".split())
 
 
+_HOST_PARTS = 64
+
+
 class Block(NamedTuple):
     """Text between two block boundaries."""
 
@@ -196,7 +199,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(page, paths) for page, paths in zip(b["html"], drop, strict=True)]
             yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "text": texts})
 
-    marked = own.join(style_tree(own), "host", "left").select("page_id", "url", "html", "unimportant")
+    # A host may have a third of all pages, so its pages meet its tree in several places.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(_HOST_PARTS - 1))).alias("part")
+    trees = style_tree(own).select("host", "unimportant", parts)
+    own = own.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(_HOST_PARTS)).cast("int"))
+    marked = own.join(trees, ["host", "part"], "left").select("page_id", "url", "html", "unimportant")
     return marked.mapInPandas(extract, "page_id long, url string, text string")
 
 
