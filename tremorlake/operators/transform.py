@@ -81,6 +81,15 @@ def staged_window_end(url: str = "metadata_url") -> Column:
     return url_date_param(url, "endtime")
 
 
+def true_axes(staged: DataFrame) -> DataFrame:
+    """Staged coordinates under their true names: staged position 0, called
+    latitude there, is the longitude."""
+    return staged.withColumns({
+        "geometry_coordinates_latitude": F.col("geometry_coordinates_longitude"),
+        "geometry_coordinates_longitude": F.col("geometry_coordinates_latitude"),
+    })
+
+
 def to_warehouse_rows(
     staged: DataFrame,
     compat: bool = False,
@@ -104,10 +113,7 @@ def to_warehouse_rows(
     end = window_end if window_end is not None else staged_window_end()
     df = staged.withColumns({"_ws": start, "_check": window_check(F.col("properties_time"), start, end)})
     if not compat:
-        df = df.withColumns({
-            "geometry_coordinates_latitude": F.col("geometry_coordinates_longitude"),
-            "geometry_coordinates_longitude": F.col("geometry_coordinates_latitude"),
-        })
+        df = true_axes(df)
     df = epoch_ms_to_timestamp(df, ["properties_time", "properties_updated"])
     df = extract_region(df)
     extra = ["_ws", "_check"] + list(carry or [])

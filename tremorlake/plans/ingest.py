@@ -31,7 +31,7 @@ from tremorlake.operators.transform import to_warehouse_rows
 from tremorlake.operators.windows import window_days
 from tremorlake.plans import common
 from tremorlake.plans.sqltext import latest_usable_features_sql, ms_ts, region_sql
-from tremorlake.plans.warehouse import read_warehouse, replace_days
+from tremorlake.plans.warehouse import clear_partitions, read_warehouse, replace_days
 from tremorlake.schemas import STAGED_FIELDS
 from tremorlake.sources.feed import WINDOW_KEY, attempt_reason, parse_documents, recorded_transport, request_url
 
@@ -70,14 +70,14 @@ def _replace_by_window(df: DataFrame):
 
 
 def land_raw(responses: DataFrame, raw_path: str) -> None:
-    """Land every response, body unchanged, as gzip JSON lines in one
-    folder per feed and window; a rerun replaces the window's folder."""
+    """Land every response in one folder per feed and window; a rerun
+    replaces the window's folder.  Parquet keeps bodies of any size unchanged."""
     cols = [f.name for f in RAW_SCHEMA.fields]
-    _replace_by_window(responses.select(*cols)).option("compression", "gzip").json(raw_path)
+    _replace_by_window(responses.select(*cols)).option("compression", "gzip").parquet(raw_path)
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMA).json(raw_path)
+    return spark.read.schema(RAW_SCHEMA).parquet(raw_path)
 
 
 def ingest_windows(
@@ -94,13 +94,14 @@ def ingest_windows(
     window fails alone when its response has no status, a status other
     than 200, or a body that is not a FeatureCollection; failures are
     written to ``failures_path`` with the window and the reason."""
-    requests = windows.select(*WINDOW_KEY, request_url("base_url", "window_start", "window_end").alias("request_url"))
+    requests = windows.select(*WINDOW_KEY, request_url("base_url", "window_start", "window_end").alias("request_url")).distinct()
     responses = transport(requests)
     if "fetch_id" not in responses.columns:
         responses = responses.withColumn("fetch_id", F.lit(None).cast("long"))
     land_raw(responses, raw_path)
 
-    landed = read_raw(spark, raw_path).join(requests.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
+    asked = requests.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+    landed = read_raw(spark, raw_path).where(F.col("window_start").between(F.lit(asked["lo"]), F.lit(asked["hi"]))).join(requests.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
     # Decoded once, used by the failure report and the staged write.
     docs = parse_documents(landed).withColumn("reason", attempt_reason()).persist(StorageLevel.MEMORY_AND_DISK)
     failures = docs.where(F.col("reason").isNotNull()).select(
@@ -111,6 +112,10 @@ def ingest_windows(
     good = docs.where(F.col("reason").isNull())
     staged = stage_documents(good, keep=WINDOW_KEY)
     _replace_by_window(staged).option("compression", "gzip").parquet(staged_path)
+    # A window whose newest response has no features keeps no rows of an earlier one.
+    empty = docs.where(F.col("reason").isNotNull() | (F.size("doc.features") == 0)).select(*WINDOW_KEY)
+    stale = read_staged_zone(spark, staged_path).select(*WINDOW_KEY).distinct().join(empty, WINDOW_KEY, "left_semi")
+    clear_partitions(spark, staged_path, STAGED_ZONE_SCHEMA, WINDOW_KEY, stale.collect())
     docs.unpersist()
     return IngestResult(raw_path, staged_path, spark.read.parquet(failures_path))
 

@@ -3,11 +3,13 @@ partitioned by year and month, read back and summarised per month."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.config import run_dir
-from tremorlake.operators.transform import epoch_ms_to_timestamp, extract_region, strip_column_prefix
+from tremorlake.operators.transform import epoch_ms_to_timestamp, extract_region, strip_column_prefix, true_axes
 from tremorlake.plans import common
 from tremorlake.plans.sqltext import ms_ts
 from tremorlake.schemas import WAREHOUSE
@@ -21,13 +23,18 @@ def monthly_batch(staged: DataFrame) -> DataFrame:
     the result has the same columns."""
     df = staged
     if "properties_time" in df.columns:
-        df = epoch_ms_to_timestamp(df, ["properties_time", "properties_updated"])
+        df = epoch_ms_to_timestamp(true_axes(df), ["properties_time", "properties_updated"])
         df = extract_region(df)
         df = strip_column_prefix(df)
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE.fields], "window_start")
     return out.withColumns({"year": F.year("time"), "month": F.month("time")})
 
 
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """UNION ALL of staged batches, some still prefixed and some already renamed."""
+    return reduce(DataFrame.unionByName, map(monthly_batch, batches))
+
+
 def append_monthly(batches: DataFrame, path: str) -> None:
     """Append batches to ``path``, partitioned by year and month of time.
 

@@ -117,12 +117,13 @@ def strip_column_prefix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def select_event_columns(spark: SparkSession, base: str) -> DataFrame:
-    renamed = transform.strip_column_prefix(transform.extract_region(common.staged(spark, base)))
+    staged = transform.true_axes(common.staged(spark, base))
+    renamed = transform.strip_column_prefix(transform.extract_region(staged))
     return transform.select_event_columns(renamed)
 
 
 def conform_schema(spark: SparkSession, base: str) -> DataFrame:
-    staged = transform.epoch_ms_to_timestamp(common.staged(spark, base), ["properties_time", "properties_updated"])
+    staged = transform.epoch_ms_to_timestamp(transform.true_axes(common.staged(spark, base)), ["properties_time", "properties_updated"])
     renamed = transform.strip_column_prefix(transform.extract_region(staged))
     return transform.conform_schema(renamed, WAREHOUSE)
 
@@ -181,5 +182,4 @@ def union_batches(spark: SparkSession, base: str) -> DataFrame:
     files transformed and renamed, the older files still prefixed.  Both
     are conformed to the same warehouse-style columns first."""
     renamed = lake.monthly_batch(common.staged(spark, base))
-    prefixed = lake.monthly_batch(common.legacy(spark, base))
-    return renamed.unionByName(prefixed).select(*WAREHOUSE_COLUMNS, "window_start")
+    return lake.union_batches([renamed, common.legacy(spark, base)]).select(*WAREHOUSE_COLUMNS, "window_start")

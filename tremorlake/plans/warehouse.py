@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tremorlake.config import cut_lineage, run_dir
 from tremorlake.operators.revisions import newest_revision
@@ -77,28 +78,32 @@ def warehouse_days(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def clear_days(spark: SparkSession, path: str, days: list) -> int:
-    """Empty the given (year, event_date) partitions of the warehouse.
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], parts: list) -> int:
+    """Empty the given partitions (rows with ``keys``, dates or numbers) of the
+    Parquet table at ``path``.
 
     A dynamic partition overwrite only replaces partitions it writes rows
-    to, so a day whose rows all went away is cleared with Spark SQL's
+    to, so one whose rows all went away is cleared with Spark SQL's
     static-partition ``INSERT OVERWRITE`` of no rows, through a temporary
     external table over the same folder (dropping it keeps the data)."""
-    if not days:
+    if not parts:
         return 0
-    name = f"tremorlake_days_{uuid.uuid4().hex}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in WAREHOUSE_PARTITIONED.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (year, event_date) LOCATION '{path}'")
+    name = f"tremorlake_parts_{uuid.uuid4().hex}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION '{path}'")
     try:
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in WAREHOUSE.fields)
-        for d in days:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (year={int(d['year'])}, event_date=DATE'{d['event_date']}') "
-                f"SELECT {nothing} WHERE false"
-            )
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields if f.name not in keys)
+        for part in parts:
+            where = ", ".join(f"{k}=DATE'{part[k]}'" if isinstance(schema[k].dataType, T.DateType) else f"{k}={int(part[k])}" for k in keys)
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({where}) SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE {name}")
-    return len(days)
+    return len(parts)
+
+
+def clear_days(spark: SparkSession, path: str, days: list) -> int:
+    """Empty the given (year, event_date) partitions of the warehouse."""
+    return clear_partitions(spark, path, WAREHOUSE_PARTITIONED, PARTITIONS, days)
 
 
 def replace_days(rows: DataFrame, path: str, days: DataFrame) -> int:

@@ -91,6 +91,18 @@ FEED = T.StructType([
     T.StructField(CORRUPT_COLUMN, T.StringType(), True),
 ])
 
+
+def as_text(kind: T.DataType) -> T.DataType:
+    """``kind`` with every leaf read as text, whatever JSON type it has."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, as_text(f.dataType), True) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(as_text(kind.elementType), True)
+    return T.StringType()
+
+
+FEED_AS_TEXT = as_text(FEED)
+
 # Staged table: one row per feature, 38 flattened columns.
 STAGED_FIELDS: list[tuple[str, T.DataType]] = (
     [("type", T.StringType()), ("id", T.StringType())]

@@ -14,8 +14,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tremorlake.schemas import CORRUPT_COLUMN, FEED
+from tremorlake.schemas import CORRUPT_COLUMN, FEED, FEED_AS_TEXT
 
 WINDOW_KEY = ["feed_id", "window_start", "window_end"]
 
@@ -102,17 +103,34 @@ def recorded_transport(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     return requests.join(latest, WINDOW_KEY, "left")
 
 
-def parse_documents(df: DataFrame, body: str = "body", out: str = "doc") -> DataFrame:
-    """Decode ``body`` with the declared feed schema into struct ``out``.
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A value read as text in its declared type; null where it has no exact
+    value there, such as a word or a fraction for a count."""
+    if isinstance(kind, T.StructType):
+        fields = [_typed(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: _typed(x, kind.elementType))
+    if isinstance(kind, T.LongType):
+        number = value.try_cast("decimal(38,9)")
+        return F.when(number == F.floor(number), number.try_cast("long"))
+    return value if isinstance(kind, T.StringType) else value.try_cast(kind)
 
-    Bodies that are not valid JSON, or whose values do not fit the schema
-    (for example a ``features`` object instead of an array), keep their
-    text in ``out._corrupt_record``.
-    """
+
+def parse_documents(df: DataFrame, body: str = "body", out: str = "doc") -> DataFrame:
+    """Decode ``body`` into struct ``out`` of the declared feed schema.
+
+    Only structure decides whether a document can be read.  Its values are
+    read as text and converted one by one, so a count written as ``3.0`` or
+    as text keeps its value and a mistyped one becomes null alone.  Bodies
+    that are not valid JSON, or have text after it, keep their text in
+    ``out._corrupt_record``."""
+    whole = F.col(body).rlike(r"\}\s*$")
     parsed = F.from_json(
-        F.col(body), FEED, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+        F.when(whole, F.col(body)), FEED_AS_TEXT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
     )
-    return df.withColumn(out, parsed)
+    stray = F.from_json(F.lit("{}"), FEED).withField(CORRUPT_COLUMN, F.col(body))
+    return df.withColumn("_text", parsed).withColumn(out, F.when(F.col(body).isNull() | whole, _typed(F.col("_text"), FEED)).otherwise(stray)).drop("_text")
 
 
 def attempt_reason(status: Column | str = "http_status", doc: str = "doc") -> Column:
@@ -126,7 +144,6 @@ def attempt_reason(status: Column | str = "http_status", doc: str = "doc") -> Co
     d = F.col(doc)
     usable_doc = (
         d.isNotNull()
-        & d[CORRUPT_COLUMN].isNull()
         & (d["type"] == F.lit("FeatureCollection"))
         & d["features"].isNotNull()
     )

@@ -24,8 +24,9 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType, pattern
 
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType, **kw) -> DataFrame:
-    """The named table under ``base`` read as a file stream."""
-    return stream_files(spark, base, schema, f"{name}.parquet", **kw)
+    """The named table under ``base`` read as a file stream, be it one file or
+    a folder of part files: a pattern in the path matches either."""
+    return stream_files(spark, f"{base.rstrip('/')}/{name}.parque[t]", schema, **kw)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
