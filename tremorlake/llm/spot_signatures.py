@@ -88,7 +88,8 @@ def with_following(docs: DataFrame, buckets: int) -> DataFrame:
     After the last row comes the first.  Rows without a ``doc_id`` are last."""
     order = F.coalesce(F.col("doc_id"), F.lit(-(2**63))).cast("double").alias("order")
     keys = docs.select(order)
-    cuts = sorted(set(keys.approxQuantile("order", [i / buckets for i in range(1, buckets)], 0.2 / buckets))) or [0.0]
+    points = [i / buckets for i in range(1, buckets)] or [0.5]
+    cuts = sorted(set(keys.agg(F.percentile_approx("order", points, 10 * buckets)).first()[0] or [0.0]))
     split = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="order", outputCol="bucket")
     # One row per range: its highest id, which the range above borrows.
     heads = {int(r["bucket"]): r["head"] for r in split.transform(keys).groupBy("bucket").agg(F.max("order").alias("head")).collect()}
