@@ -1,10 +1,8 @@
 """Where jobs keep what they write, and small session helpers.
 
 Sinks, stream checkpoints and lineage cuts go under the shared folder
-the cluster names in ``spark.checkpoint.dir``.  A job never falls back
-to a machine-local temporary folder; without that setting it uses the
-session's warehouse location, which a cluster configures as shared
-storage.
+the cluster names in ``spark.checkpoint.dir``.  A job on a cluster fails
+without that setting; a local session uses its warehouse location.
 """
 
 from __future__ import annotations
@@ -20,6 +18,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
