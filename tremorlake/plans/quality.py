@@ -17,7 +17,7 @@ window_completeness    declared vs returned vs kept features per window
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.config import run_dir
@@ -446,3 +446,31 @@ SELECT u.feed_id, u.window_start, u.window_end, u.fetch_id,
     AS count_matches
 FROM u
 """
+
+
+def revision_flip_flops(spark: SparkSession, base: str) -> DataFrame:
+    """Events whose status or magnitude goes back and forth across revisions,
+    to spot unstable automatic solutions.
+
+    Of revisions with the same ``updated`` the last received counts.
+    ``status_returns`` counts changes to a status the event had before,
+    ``mag_reversals`` changes of magnitude against the direction of the
+    change before; null and unchanged values are passed over."""
+    log = common.table(spark, base, "event_revisions").where(F.col("updated").isNotNull())
+    mag = F.when(~F.isnan("mag"), F.col("mag")).alias("mag")
+    newest = log.groupBy("id", "updated").agg(F.max(F.struct("received_at", "revision_id", "status", mag)).alias("r"))
+    ordered = Window.partitionBy("id").orderBy("updated")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+    def last(name: str) -> Column:
+        return F.last(name, ignorenulls=True).over(before)
+
+    changes = newest.select("id", "updated", "r.status", "r.mag").withColumns({
+        "returns": (F.col("status") != last("status")) & F.array_contains(F.collect_set("status").over(before), F.col("status")),
+        "turn": F.when(F.col("mag") != last("mag"), F.when(F.col("mag") > last("mag"), 1).otherwise(-1)),
+    }).withColumn("reverses", F.col("turn") != last("turn"))
+    return changes.groupBy("id").agg(
+        F.count(F.lit(1)).alias("revisions"), F.count_if(F.col("status") == "automatic").alias("automatic_revisions"),
+        F.count_if("returns").alias("status_returns"), F.count_if("reverses").alias("mag_reversals"),
+        (F.max("mag") - F.min("mag")).alias("mag_range"),
+    ).where((F.col("status_returns") > 0) | (F.col("mag_reversals") > 0))
