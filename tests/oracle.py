@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "load_schedules", "feeds", "feed_bodies", "staged_events", "staged_events_legacy",
-    "warehouse_events", "task_runs", "events",
+    "warehouse_events", "task_runs", "events", "event_revisions",
 ]
 
 

@@ -13,6 +13,9 @@ window must replace its earlier rows, while windows of overlapping
 schedules share days; so the days the windows touch are rebuilt as a
 whole from every staged window that overlaps them, written with a
 day-level replace, and days left without rows are cleared.
+
+``catch_up`` does both for the windows not loaded yet and records those
+that it loaded.
 """
 
 from __future__ import annotations
@@ -25,14 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tremorlake.config import broadcast_if_small, run_dir
+from tremorlake.config import broadcast_if_small, cut_lineage, run_dir
 from tremorlake.operators.flatten import stage_documents
 from tremorlake.operators.transform import to_warehouse_rows
 from tremorlake.operators.windows import window_days
 from tremorlake.plans import common
+from tremorlake.plans.scheduling import PENDING_WINDOWS_SQL, unloaded_windows
 from tremorlake.plans.sqltext import latest_usable_features_sql, ms_ts, region_sql
-from tremorlake.plans.warehouse import clear_partitions, read_warehouse, replace_days
-from tremorlake.schemas import STAGED_FIELDS
+from tremorlake.plans.warehouse import PARTITIONS, clear_partitions, read_warehouse, replace_days
+from tremorlake.schemas import STAGED_FIELDS, WAREHOUSE_PARTITIONED
 from tremorlake.sources.feed import WINDOW_KEY, attempt_reason, parse_documents, recorded_transport, request_url
 
 RAW_SCHEMA = T.StructType([
@@ -195,3 +199,39 @@ FROM {latest_usable_features_sql()}
 WHERE properties_time IS NOT NULL AND properties_time >= epoch_ms(CAST(window_start AS TIMESTAMP))
   AND properties_time < epoch_ms(CAST(window_end AS TIMESTAMP))
 """
+
+
+DONE_SCHEMA = T.StructType([T.StructField("feed_id", T.LongType()), T.StructField("window_start", T.DateType()), T.StructField("window_end", T.DateType())])
+
+
+def catch_up(spark: SparkSession, pending: DataFrame, transport: Transport, root: str) -> IngestResult:
+    """Take every pending window from its request to warehouse rows.
+
+    ``pending`` has feed_id, window_start, window_end and base_url.  The zones,
+    the warehouse and the list of loaded windows (``done``) lie under ``root``;
+    a later run with the same ``root`` requests only windows not on that list.
+    A window whose response cannot be loaded is reported and stays pending."""
+    done, warehouse = root + "/done", root + "/warehouse"
+    spark.createDataFrame([], DONE_SCHEMA).write.mode("ignore").parquet(done)
+    spark.createDataFrame([], WAREHOUSE_PARTITIONED).write.mode("ignore").partitionBy(*PARTITIONS).parquet(warehouse)
+    # Two schedules of a feed may share a window.
+    windows = pending.groupBy(*WINDOW_KEY).agg(F.min("base_url").alias("base_url"))
+    todo = cut_lineage(windows.join(spark.read.schema(DONE_SCHEMA).parquet(done), WINDOW_KEY, "left_anti"))
+    result = ingest_windows(spark, todo, transport, root + "/raw", root + "/staged", root + "/failures")
+    loaded = todo.select(*WINDOW_KEY).join(result.failures, WINDOW_KEY, "left_anti")
+    load_windows(spark, result.staged_path, warehouse, loaded)
+    loaded.write.mode("append").parquet(done)
+    return result
+
+
+def catch_up_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load all windows that the task log shows as pending, answering requests
+    from the recorded attempts; returns the warehouse read back."""
+    root = run_dir(spark, "catch_up_load")
+    catch_up(spark, unloaded_windows(spark, base), recorded(spark, base), root)
+    return read_warehouse(spark, root + "/warehouse")
+
+
+CATCH_UP_LOAD_SQL = f"""{FEED_BACKFILL_SQL}
+  AND (feed_id, window_start, window_end) IN (SELECT (feed_id, window_start, window_end) FROM ({PENDING_WINDOWS_SQL}))
+"""

@@ -75,13 +75,17 @@ SELECT feed_id, schedule_id, window_start, window_end,
 """
 
 
-def pending_windows(spark: SparkSession, base: str) -> DataFrame:
-    """Windows of enabled feeds without a successful warehouse load."""
+def unloaded_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Windows of enabled feeds without a successful warehouse load, with the feed's URL."""
     runs = common.table(spark, base, common.TASK_RUNS)
     done = runs.where((F.col("task_name") == "load_warehouse") & (F.col("state") == "success")).select(*RUN_KEY)
-    started = runs.select(*RUN_KEY).distinct().withColumn("started", F.lit(True))
-    todo = feed_windows(spark, base).join(done, RUN_KEY, "left_anti")
-    return todo.join(started, RUN_KEY, "left").select(
+    return feed_windows(spark, base).join(done, RUN_KEY, "left_anti")
+
+
+def pending_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Windows still to load, and whether a run of them was ever started."""
+    started = common.table(spark, base, common.TASK_RUNS).select(*RUN_KEY).distinct().withColumn("started", F.lit(True))
+    return unloaded_windows(spark, base).join(started, RUN_KEY, "left").select(
         "feed_id", "schedule_id", "window_start", "window_end", F.coalesce("started", F.lit(False)).alias("started")
     )
 

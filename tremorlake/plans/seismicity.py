@@ -3,6 +3,7 @@
 associated_id_groups      events linked through their id lists, grouped
 gardner_knopoff_decluster mainshocks and dependent events
 aftershock_counts         events following each large event nearby
+merged_event_catalogue    one row per physical event from its linked reports
 proximity_duplicate_pairs near-simultaneous nearby events of other networks
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.config import cut_lineage
+from tremorlake.functions.timefn import ntz_epoch
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.proximity import Band, space_time_pairs
 from tremorlake.plans import common
@@ -231,3 +233,24 @@ SELECT a.id AS id_a, b.id AS id_b, abs(b.time_ms - a.time_ms) AS dt_ms, {_havers
 FROM e a JOIN e b ON a.id < b.id AND abs(b.time_ms - a.time_ms) <= 16000 AND a.net IS DISTINCT FROM b.net
 WHERE {_haversine_sql('a', 'b')} <= 100
 """
+
+
+def merged_event_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """One row per physical event, from the reports that id lists link.
+
+    Its place, time and magnitude are those of the preferred report: the last
+    updated of the reviewed ones, or of all where none is reviewed."""
+    columns = ["time", "mag", "latitude", "longitude", "depth", "region"]
+    events = common.current(spark, base, columns=["id", "time_ms", "updated", "status", "net", *columns])
+    reports = events.join(associated_id_groups(spark, base).select("id", "group_id"), "id")
+    best = F.min_by(F.struct("id", *columns), F.struct(
+        ~F.col("status").eqNullSafe("reviewed"), F.col("updated").isNull(),
+        -F.timestamp_diff("MICROSECOND", ntz_epoch(), F.col("updated")), F.col("id"),
+    ))
+    return reports.groupBy("group_id").agg(
+        best.alias("best"), F.count(F.lit(1)).alias("reports"), F.count_distinct("net").alias("networks"),
+        F.min("mag").alias("min_mag"), F.max("mag").alias("max_mag"), (F.max("time_ms") - F.min("time_ms")).alias("time_spread_ms"),
+    ).select(
+        "group_id", F.col("best.id").alias("preferred_id"), *(f"best.{c}" for c in columns),
+        "reports", "networks", "min_mag", "max_mag", "time_spread_ms",
+    )

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.errors import AnalysisException
 
@@ -35,6 +36,7 @@ from tremorlake.schemas import (
     WAREHOUSE_COMPAT_PARTITIONED,
     WAREHOUSE_PARTITIONED,
 )
+from tremorlake.sources.staged import nan_to_null
 
 PARTITIONS = ["year", "event_date"]
 APPEND = "append"
@@ -62,9 +64,16 @@ def write_warehouse(rows: DataFrame, path: str, mode: str = APPEND, max_records_
     _writer(rows, mode, max_records_per_file).parquet(path)
 
 
-def read_warehouse(spark: SparkSession, path: str, compat: bool = False) -> DataFrame:
+def read_warehouse(spark: SparkSession, path: str, compat: bool = False, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The warehouse at ``path``; of a period from ``start`` to before ``end``
+    only the day partitions inside it are listed and read."""
     schema = WAREHOUSE_COMPAT_PARTITIONED if compat else WAREHOUSE_PARTITIONED
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    if start is not None:
+        rows = rows.where((F.col("year") >= start.year) & (F.col("event_date") >= F.lit(start)))
+    if end is not None:
+        rows = rows.where((F.col("year") <= end.year) & (F.col("event_date") < F.lit(end)))
+    return rows
 
 
 def warehouse_days(spark: SparkSession, path: str) -> DataFrame | None:
@@ -256,30 +265,43 @@ def upsert_latest(spark: SparkSession, path: str, staged: DataFrame) -> UpsertRe
     Candidates are the warehouse rows and the staged rows inside their
     window.  The result holds one row per id: the candidate with the
     greatest ``updated``; on a tie a staged row beats a warehouse row,
-    then the newer document, then the later window.  Only days whose
+    then the newer document, then the later window.
+
+    Ids that are neither staged nor repeated in the warehouse keep their
+    rows: only the days holding other ids are read whole, and only days whose
     content changes are rewritten.
 
     A day whose every row was superseded by a revision on another day is
     cleared; such days are counted in the report."""
     cols = WAREHOUSE_PARTITIONED.fieldNames()
     old = read_warehouse(spark, path)
-    new = to_warehouse_rows(staged, carry=["metadata_generated", "window_start"])
-    candidates = old.select(
+    order = ["updated", "_src", "metadata_generated", "window_start"]
+    new = to_warehouse_rows(staged, carry=["metadata_generated", "window_start"]).withColumn("_src", F.lit(1))
+    new = cut_lineage(newest_revision(new.select(*cols, "_src", "metadata_generated", "window_start"), ["id"], order))
+    places = old.select("id", *PARTITIONS)
+    repeated = places.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    touched = cut_lineage(new.select("id").unionByName(repeated.select("id")).distinct())
+    held = cut_lineage(places.join(touched, "id", "left_semi").groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("_old")))
+    replaced = old.join(held.select(*PARTITIONS), PARTITIONS, "left_semi").join(touched, "id", "left_semi")
+    candidates = replaced.select(
         *cols, F.lit(0).alias("_src"), F.lit(None).cast("long").alias("metadata_generated"),
         F.lit(None).cast("date").alias("window_start"),
-    ).unionByName(new.select(*cols, F.lit(1).alias("_src"), "metadata_generated", "window_start"))
-    best = cut_lineage(newest_revision(candidates, ["id"], ["updated", "_src", "metadata_generated", "window_start"]))
-    old_days = old.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("_old"))
+    ).unionByName(new)
+    best = cut_lineage(newest_revision(candidates, ["id"], order))
     kept = best.groupBy(*PARTITIONS).agg(
         F.count(F.when(F.col("_src") == 0, 1)).alias("_kept"), F.count(F.when(F.col("_src") == 1, 1)).alias("_new")
     )
-    days = old_days.join(kept, PARTITIONS, "full").na.fill(0, ["_old", "_kept", "_new"])
-    changed = days.where((F.col("_old") != F.col("_kept")) | (F.col("_new") > 0))
-    changed = cut_lineage(changed)
-    emptied = changed.where((F.col("_kept") + F.col("_new")) == 0).select(*PARTITIONS).collect()
+    days = held.join(kept, PARTITIONS, "full").na.fill(0, ["_old", "_kept", "_new"])
+    changed = cut_lineage(days.where((F.col("_old") != F.col("_kept")) | (F.col("_new") > 0)).select(*PARTITIONS))
     rewritten = changed.count()
-    if rewritten:
-        write_warehouse(best.join(changed.select(*PARTITIONS), PARTITIONS, "left_semi").select(*cols), path, REPLACE)
+    if not rewritten:
+        return UpsertReport(0, 0)
+    others = old.join(changed, PARTITIONS, "left_semi").join(touched, "id", "left_anti").select(*cols)
+    rows = others.unionByName(best.join(changed, PARTITIONS, "left_semi").select(*cols))
+    filled = cut_lineage(rows.select(*PARTITIONS).distinct())
+    # Spark moves new files into place after every task has read the old ones.
+    write_warehouse(rows, path, REPLACE)
+    emptied = changed.join(filled, PARTITIONS, "left_anti").collect()
     clear_days(spark, path, emptied)
     return UpsertReport(rewritten, len(emptied))
 
@@ -300,3 +322,45 @@ SELECT {WAREHOUSE_COLUMN_LIST} FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated DESC NULLS LAST, src DESC,
                                gen DESC NULLS LAST, win DESC NULLS LAST) AS rn FROM c) WHERE rn = 1
 """
+
+
+def compare_with_year_before(spark: SparkSession, path: str, start: date, end: date) -> DataFrame:
+    """Events and largest magnitude per region from ``start`` to before ``end``
+    and in the same period a year earlier.
+
+    In each period an event counts by its newest revision, unless that is
+    deleted.  Only the days of the two periods are read."""
+    year_before = [F.add_months(F.lit(d), -12) for d in (start, end)]
+    rows = read_warehouse(spark, path, start=date(start.year - 1, 1, 1), end=end)
+    day = F.col("event_date")
+    now, before = (day >= F.lit(start)) & (day < F.lit(end)), (day >= year_before[0]) & (day < year_before[1])
+    # Periods of over a year overlap, so a row may count in both.
+    in_periods = rows.where(now | before).withColumn("current", F.explode(F.array_compact(F.array(F.when(now, True), F.when(before, False)))))
+    events = nan_to_null(in_periods.select("current", "id", "updated", "mag", "region", "status"))
+    newest = newest_revision(events, ["current", "id"], ["updated", "mag", "region", "status"]).where(~F.col("status").eqNullSafe("deleted"))
+    current = F.col("current")
+    return newest.groupBy("region").agg(
+        F.count_if(current).alias("events"), F.count_if(~current).alias("previous_events"),
+        (F.count_if(current) - F.count_if(~current)).alias("change"),
+        F.max(F.when(current, F.col("mag"))).alias("max_mag"), F.max(F.when(~current, F.col("mag"))).alias("previous_max_mag"),
+    )
+
+
+def warehouse_period_comparison(spark: SparkSession, base: str, start: date = date(2015, 4, 1), end: date = date(2015, 7, 1)) -> DataFrame:
+    """Activity per region in a period against the same period a year before."""
+    return compare_with_year_before(spark, existing_warehouse(spark, base, "warehouse_period_comparison"), start, end)
+
+
+WAREHOUSE_PERIOD_COMPARISON_SQL = """
+WITH e AS (
+  SELECT event_date >= DATE '2015-04-01' AS now, id, region, status, CASE WHEN isnan(mag) THEN NULL ELSE mag END AS mag
+  FROM warehouse_events
+  WHERE event_date >= DATE '2015-04-01' AND event_date < DATE '2015-07-01'
+     OR event_date >= DATE '2014-04-01' AND event_date < DATE '2014-07-01'
+  QUALIFY row_number() OVER (PARTITION BY now, id ORDER BY updated DESC NULLS LAST, CASE WHEN isnan(mag) THEN NULL ELSE mag END DESC NULLS LAST,
+                             region DESC NULLS LAST, status DESC NULLS LAST) = 1)
+SELECT region, count(*) FILTER (now) AS events, count(*) FILTER (NOT now) AS previous_events,
+       count(*) FILTER (now) - count(*) FILTER (NOT now) AS change,
+       max(mag) FILTER (now) AS max_mag, max(mag) FILTER (NOT now) AS previous_max_mag
+FROM e WHERE status IS DISTINCT FROM 'deleted' GROUP BY region
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,8 +36,8 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(key: str | list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*([key] if isinstance(key, str) else key)), F.lit(buckets)).cast("int")
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -45,14 +45,15 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
-def upsert_by_key(changed: DataFrame, path: str, key: str, buckets: int = 64) -> None:
+def upsert_by_key(changed: DataFrame, path: str, key: str | list[str], buckets: int = 64, bucket: Column | None = None) -> None:
     """Merge ``changed`` rows into the Parquet table at ``path`` by ``key``.
 
-    The table is partitioned into hash buckets of the key; only buckets
-    holding changed keys are read, merged and rewritten, with a dynamic
+    The table is partitioned into ``buckets`` hash buckets of the key, or by
+    the integer ``bucket``, which suits keys that change together.  Only
+    buckets holding changed keys are read, merged and rewritten, with a dynamic
     partition overwrite, so replaying a batch gives the same table."""
     spark = changed.sparkSession
-    changed = cut_lineage(changed.withColumn("_bucket", bucket_of(key, buckets)))
+    changed = cut_lineage(changed.withColumn("_bucket", bucket_of(key, buckets) if bucket is None else bucket))
     ensure_table(spark, path, changed.schema)
     old = spark.read.schema(changed.schema).parquet(path)
     touched = changed.select("_bucket").distinct()

@@ -141,8 +141,9 @@ def watermark_counts_query(rows: DataFrame, out: str, checkpoint: str, delay: st
                            available_now: bool = True):
     """Hourly event counts per region over event time.  Rows whose event
     time is older than the watermark (``delay`` behind the latest event
-    time seen) are dropped; a window is written once the watermark passes
-    its end."""
+    time seen) are dropped.  Every batch updates the counts it changes, so the
+    current hour is visible at once; the table is kept by day, and a batch
+    rewrites only the days it counts events of."""
     ev = rows.where(F.col("properties_time").isNotNull()).select(
         F.timestamp_millis("properties_time").alias("event_time"), region_of("properties_place").alias("region")
     ).where(F.col("region").isNotNull())
@@ -151,18 +152,21 @@ def watermark_counts_query(rows: DataFrame, out: str, checkpoint: str, delay: st
     )
     hour = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("window.start")), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     out_rows = counts.select("region", hour.alias("hour_start"), "events")
-    w = out_rows.writeStream.outputMode("append").format("parquet").option("path", out).option(
-        "checkpointLocation", checkpoint)
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        upsert_by_key(batch, out, ["region", "hour_start"], bucket=F.unix_date(F.to_date("hour_start")))
+
+    w = out_rows.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 WATERMARK_SCHEMA = T.StructType([
     T.StructField("region", T.StringType()), T.StructField("hour_start", T.TimestampNTZType()),
-    T.StructField("events", T.LongType()),
+    T.StructField("events", T.LongType()), T.StructField("_bucket", T.IntegerType()),
 ])
 
 
 def stream_watermark_counts(spark: SparkSession, base: str) -> DataFrame:
     root = run_dir(spark, "stream_watermark_counts")
     run_until_caught_up(watermark_counts_query(staged_stream(spark, base), root + "/result", root + "/checkpoint"))
-    return spark.read.schema(WATERMARK_SCHEMA).parquet(root + "/result")
+    return read_upserted(spark, root + "/result", WATERMARK_SCHEMA).drop("_bucket")
