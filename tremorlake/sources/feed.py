@@ -55,27 +55,24 @@ def http_transport(requests: DataFrame, parallelism: int, timeout_s: float = 60.
     import pandas as pd
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One response at a time, as a single body may be large.
         for pdf in batches:
-            status, ctype, body, at = [], [], [], []
-            for url in pdf["request_url"]:
-                at.append(datetime.datetime.utcnow())
+            for n, url in enumerate(pdf["request_url"]):
+                at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+                status = ctype = body = None
                 try:
                     with urllib.request.urlopen(url, timeout=timeout_s) as r:
+                        body = r.read().decode("utf-8", errors="replace")
                         # A file:// read that succeeds has no status code; count it as 200.
-                        status.append(r.status if r.status is not None else 200)
-                        ctype.append(r.headers.get_content_type())
-                        body.append(r.read().decode("utf-8", errors="replace"))
+                        status, ctype = r.status if r.status is not None else 200, r.headers.get_content_type()
                 except urllib.error.HTTPError as e:
-                    status.append(e.code)
-                    ctype.append(e.headers.get_content_type() if e.headers else None)
-                    body.append(e.read().decode("utf-8", errors="replace"))
+                    body = e.read().decode("utf-8", errors="replace")
+                    status, ctype = e.code, e.headers.get_content_type() if e.headers else None
                 except (urllib.error.URLError, TimeoutError, OSError):
-                    status.append(None)
-                    ctype.append(None)
-                    body.append(None)
-            yield pdf[["feed_id", "window_start", "window_end", "request_url"]].assign(
-                fetched_at=at, http_status=pd.array(status, dtype="Int32"), content_type=ctype, body=body
-            )
+                    pass
+                yield pdf.iloc[[n]][["feed_id", "window_start", "window_end", "request_url"]].assign(
+                    fetched_at=at, http_status=pd.array([status], dtype="Int32"), content_type=[ctype], body=[body]
+                )
 
     return requests.repartition(parallelism).mapInPandas(fetch, RESPONSE_SCHEMA).withColumn(
         "fetch_id", F.lit(None).cast("long")
