@@ -235,3 +235,12 @@ def test_main_text_of_pages(spark):
     got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[n] for n in range(1, 6)] == ["A & B\n\nOne two three\n\nFour", "", "", "plain <text>", "a c"]
     assert got[12] == "Story number 12 with its own end 84"
+
+
+def test_articles_keep_sections_named_like_noise():
+    # Made-up page: names that merely contain a noise word, and real noise beside them.
+    page = """<article><h2 id="search">Search</h2><section id="search-algorithms"><p>Trees</p></section><div class="related-work">Others</div>
+        <p id=how-to-share-files title="the hidden cost">Files</p><p data-id="ad" title='display: none'>Costs</p>
+        <div class="box ad">Buy</div><div role="search">Find</div><p hidden>a</p><p aria-hidden="true">b</p><p style="display:none">c</p></article>"""
+    assert page_text.main_text(page, set()).split("\n\n") == ["Search", "Trees", "Others", "Files", "Costs"]
+    assert page_text.main_text('<div class="related-links">Links</div><p title="a hidden door">Door</p>', set()) == "Door"

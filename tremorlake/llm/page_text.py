@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tremorlake.sources.tables import read_table
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 _SPACE = re.compile(r"\s+")
 _NAME = re.compile(r"[a-z]+")
 
@@ -45,6 +45,7 @@ NOISE_NAMES = set(
     subscribe subscription toolbar widget""".split()
 )
 CONTENT_NAMES = set("article body content entry main page post story text".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: What an opening tag closes if it is still open, and where that search ends.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table article section div main aside nav body".split())
@@ -68,15 +69,31 @@ class _Open(NamedTuple):
     main: bool
 
 
-def _is_noise(tag: str, attributes: str, inside_main: bool) -> bool:
+def _attributes(written: str) -> dict[str, str]:
+    """Attributes of a tag by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(written):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _is_noise(tag: str, attributes: dict[str, str], inside_main: bool) -> bool:
+    """Whether an element says that it is no content.
+
+    Inside an article only whole names count: its ids and classes often tell
+    what a section is about (``search-algorithms``), as a heading's id always does."""
     if tag in NOISE and not (tag == "header" and inside_main):
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    if _HIDDEN.search(attributes):
+    if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or _UNSEEN.search(attributes.get("style", "")):
         return True
-    for _, *values in _NAMES.findall(attributes):
-        for value in "".join(values).lower().split():
+    for kind in ("class", "id", "role"):
+        for value in attributes.get(kind, "").lower().split():
+            if inside_main:
+                if value in NOISE_NAMES and not (kind == "id" and tag in HEADINGS):
+                    return True
+                continue
             names = set(_NAME.findall(value))
             if names & NOISE_NAMES and not names & CONTENT_NAMES or names & {"comment", "comments", "share"}:
                 return True
@@ -128,14 +145,14 @@ def blocks(page: str | None) -> list[Block]:
                 close({"p"}, SCOPES)
             if tag in CLOSES:
                 close(CLOSES[tag], SCOPES)
-            top, attributes = stack[-1], match[3]
+            top, attributes = stack[-1], _attributes(match[3]) if match[3] else {}
             noise = top.noise or _is_noise(tag, attributes, top.main)
             if noise != top.noise:
                 flush()
             if tag in BLOCKS or noise != top.noise:
-                named = ".".join(sorted("".join(v) for k, *v in _NAMES.findall(attributes) if k.lower() == "class")) if attributes else ""
+                named = attributes.get("class", "")
                 stack.append(_Open(tag, f"{top.path}/{tag}" + (f".{named}" if named else ""), noise, top.main or tag in ("article", "main")))
-            elif attributes.rstrip().endswith("/"):
+            elif match[3].rstrip().endswith("/"):
                 continue
             else:
                 stack.append(top._replace(tag=tag))
