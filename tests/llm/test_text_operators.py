@@ -187,6 +187,14 @@ def test_recurring_templates_stay_in_one_document(spark, odd, empty):
     assert line_templates.drop_recurring_lines(odd).count() == odd.count() and line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_number_lines_stay_unless_equal(spark):
+    # Made-up readings and prices; only the last line of each text is the same.
+    rows = [(1, "12.5 33.1 9.0\n| 3 | 4 | 5 |\nTea costs 3.50\n1 2 3"), (2, "7 8 4\n| 6 | 7 | 8 |\nTea costs 4.20\n1  2 3")]
+    rows += [(3, "alpha 1 beta gamma delta 2 omega and so on"), (4, "alpha 1 other words here 2 omega and so on")]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {2: rows[1][1].rsplit("\n", 1)[0]}
+
+
 def test_edited_texts_use_the_next_document(spark, docs, odd, empty):
     expected = {}
     for i, text in enumerate(TEXTS):

@@ -6,6 +6,10 @@ and their first tokens; below each leaf, lines whose tokens agree in most
 places share a template, and the places where they differ become variable
 fields.  A template found in several documents stays in the one with the
 smallest ``doc_id`` and is dropped from the others.
+
+Tokens with a digit are fields from the start, but only in lines that words
+make recognisable.  Rows of a table, prices and readings are mostly numbers,
+which are their content; such lines recur only if they are equal.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,29 +30,61 @@ from tremorlake.llm.store import stored
 from tremorlake.sources.tables import read_table
 
 _FIELD = re.compile(rb"[^ \t\v\f\r\n]*[0-9][^ \t\v\f\r\n]*")
+_LETTER = re.compile(r"[^\W\d_]")
+_FIELD_CODE = zlib.crc32(b"0") & 0xFFFF
+_FIELD_BYTES = _FIELD_CODE.to_bytes(2, "little")
 _LEADING = 3
+#: Words that a line needs for each of its tokens with a digit, for these to be fields.
+_WORDS_A_FIELD = 2
 #: Lines that one task merges before it passes them on.
 _MERGED = 200_000
 _NO_ID = 2**63 - 1
 
 
+def _has_template(tokens: list[bytes], min_words: int) -> bool:
+    """Whether enough words remain in a line beside its fields."""
+    fields = tokens.count(b"0")
+    if not fields:
+        return True
+    needed = max(min_words, _WORDS_A_FIELD * fields)
+    if len(tokens) - fields < needed:
+        return False
+    # Most words are plain ASCII; only lines that these don't settle need a closer look.
+    if sum(map(bytes.isalpha, tokens)) >= needed:
+        return True
+    return sum(_LETTER.search(t.decode()) is not None for t in tokens) >= needed
+
+
 def line_codes(text: str | None, min_tokens: int) -> list[tuple[int, bytes]]:
-    """Number and tokens of every line of at least ``min_tokens`` tokens.
+    """Number and code of every line of at least ``min_tokens`` tokens.
 
-    Tokens are written as 16-bit checksums; those with a digit are alike."""
+    Tokens are written as 16-bit checksums; those with a digit are alike.  A
+    line with fewer than ``min_tokens`` words, or too few for its numbers, has
+    a digest of odd length instead, which only equal tokens share."""
     out = []
-    for n, line in enumerate(_FIELD.sub(b"0", (text or "").encode()).split(b"\n")):
+    written = (text or "").encode()
+    own: list[bytes] = []
+    for n, line in enumerate(_FIELD.sub(b"0", written).split(b"\n")):
         tokens = line.split()
-        if len(tokens) >= min_tokens:
+        if len(tokens) < min_tokens:
+            continue
+        if _has_template(tokens, min_tokens):
             out.append((n, np.fromiter(map(zlib.crc32, tokens), np.uint32, len(tokens)).astype("<u2").tobytes()))
+        else:
+            own = own or written.split(b"\n")
+            out.append((n, xxhash.xxh3_128_digest(b" ".join(own[n].split())) + b"="))
     return out
 
 
 class LeafTemplates:
-    """Templates of lines of one length that begin alike."""
+    """Templates of lines of one length that begin alike.
+
+    Lines join a template if they agree with it in a share of ``alike`` of
+    their tokens, fields not counted."""
 
     def __init__(self, tokens: int, alike: float):
-        self._differ = int(tokens * (1 - alike) + 1e-9)
+        self._apart = 1 - alike
+        self._differ = int(tokens * self._apart + 1e-9)
         # Lines that differ in k places agree in one of any k + 1.
         self._probes = range(max(0, min(_LEADING, tokens - self._differ - 1)), tokens)[: self._differ + 1]
         self._by_token: dict[tuple[int, int], list[int]] = defaultdict(list)
@@ -57,13 +94,16 @@ class LeafTemplates:
     def add(self, code: bytes) -> int:
         """The template that ``code`` joins, or its own if none is close."""
         line = np.frombuffer(code, "<u2")
+        # The checksum of a field is looked for in the bytes first, as most lines have none.
+        fields = np.count_nonzero(line == _FIELD_CODE) if _FIELD_BYTES in code else 0
+        differ = int((len(line) - fields) * self._apart + 1e-9)
         seen = set()
         for p in self._probes:
             for k in self._by_token[p, int(line[p])]:
                 if k not in seen:
                     seen.add(k)
                     apart = (self.templates[k] != line) | self._fields[k]
-                    if apart.sum() <= self._differ:
+                    if apart.sum() <= differ:
                         self._fields[k] = apart
                         return k
         k = len(self.templates)
@@ -95,11 +135,14 @@ def _merge_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _recurring(rows: Iterator[tuple[int, bytes, int, int]], alike: float) -> Iterator[tuple[bytes, int]]:
     """Lines whose template several documents have, with the first of these."""
     for _, leaf in groupby(rows, key=lambda r: r[0]):
-        found: dict[int, list] = {}
+        found: dict[bytes | tuple[int, int], list] = {}
         tree: dict[int, LeafTemplates] = {}
         for _, code, first, last in leaf:
-            templates = tree.setdefault(len(code), LeafTemplates(len(code) // 2, alike))
-            template = found.setdefault((len(code), templates.add(code)), [first, last, set()])
+            if len(code) % 2:
+                key = code
+            else:
+                key = len(code), tree.setdefault(len(code), LeafTemplates(len(code) // 2, alike)).add(code)
+            template = found.setdefault(key, [first, last, set()])
             template[0], template[1] = min(template[0], first), max(template[1], last)
             template[2].add(code)
         for first, last, codes in found.values():
