@@ -217,6 +217,28 @@ def test_pruned_likeness_equals_plain_jaccard():
         assert spot_signatures.likeness(a, b, 0.5) == (plain if plain >= 0.5 else 0.0)
 
 
+def test_near_copies_far_apart_share_a_class(spark, scratch):
+    # Made-up texts: a chain of edits, copies, and others that share a third of their words.
+    rng = np.random.default_rng(5)
+    names = ["".join(rng.choice(list("bcdfghklmnprstvw"), 7)) for _ in range(400)]
+    texts = []
+    for _ in range(6):
+        words = list(rng.choice(names, 60))
+        for _ in range(7):
+            texts.append(" the ".join(words))
+            for k in rng.integers(0, 60, rng.integers(0, 8)):
+                words[k] = str(rng.choice(names))
+    texts += [None, "", texts[0], " the ".join([*words[:20], *rng.choice(names, 40)])]
+    order = rng.permutation(len(texts)).tolist()
+    spark.createDataFrame([(i, texts[k]) for i, k in enumerate(order)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    prints = [spot_signatures.signatures(texts[k]) for k in order]
+    expected = list(range(len(prints)))
+    for _ in prints:
+        expected = [min(expected[j] for j, y in enumerate(prints) if spot_signatures.likeness(x, y) >= 0.8) for x in prints]
+    got = {r.doc_id: r.class_id for r in spot_signatures.document_fingerprints(spark, scratch).collect()}
+    assert got == dict(enumerate(expected)) and 6 < len(set(expected)) < len(prints) - 6
+
+
 def test_chats_are_told_once(spark):
     # Made-up chat turns; conversation 1 begins 2, and 3 equals 2.
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", "bye")]

@@ -8,6 +8,11 @@ Line beginnings are anchors too, so that any text with a word has some.
 Fingerprints are compared by the Jaccard likeness of their sets.  Set sizes
 alone bound it: a set less than ``least`` times as large as the other can't
 reach that likeness, nor can one that has missed too many signatures so far.
+
+Near copies are found among all documents.  Of two sets alike by ``least``,
+each has one of the other's signatures among its rarest, a share of
+1 - ``least`` of the set and one more.  So only sets that meet in a rare
+signature and in a size class are compared.
 """
 
 from __future__ import annotations
@@ -21,9 +26,12 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorlake.config import broadcast_if_small
+from tremorlake.llm.store import stored
+from tremorlake.operators.components import connected_components
 from tremorlake.sources.tables import read_table
 
 #: The commonest words of English, German, French and Spanish.
@@ -140,7 +148,114 @@ def _compared(doc_id, text: str, found: frozenset[int], following: str, followin
     return doc_id, len(text), digest, written(found), written(edited_found), likeness(found, edited_found), likeness(found, following_found)
 
 
+def _shared_signatures(sets: DataFrame, parts: int) -> DataFrame:
+    """``key``, ``size``, ``signature`` and ``shown`` (in how many different sets)
+    of every signature that several of ``sets`` (``key``, ``fingerprint``) have.
+
+    Signatures travel packed, as there are hundreds for each document."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = [np.frombuffer(base64.b64decode(x), "<u4") for x in b["fingerprint"]]
+            if not found:
+                continue
+            sizes = np.array([len(x) for x in found], "<u4")
+            keys, own, every = b["key"].to_numpy("<i8"), np.repeat(np.arange(len(found)), sizes), np.concatenate(found)
+            order = np.argsort(every % parts, kind="stable")
+            ends = np.cumsum(np.bincount(every % parts, minlength=parts))
+            rows = []
+            for part, some in enumerate(np.split(order, ends[:-1])):
+                if len(some):
+                    sets_here, times = np.unique(own[some], return_counts=True)
+                    rows.append((part, every[some].tobytes(), keys[sets_here].tobytes(), sizes[sets_here].tobytes(), times.astype("<u4").tobytes()))
+            yield pd.DataFrame(rows, columns=["part", "signatures", "keys", "sizes", "times"])
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple[np.ndarray, ...]] = []
+        for b in batches:
+            for signatures_here, keys, sizes, times in zip(b["signatures"], b["keys"], b["sizes"], b["times"], strict=True):
+                times = np.frombuffer(times, "<u4")
+                found.append((np.frombuffer(signatures_here, "<u4"), np.repeat(np.frombuffer(keys, "<i8"), times), np.repeat(np.frombuffer(sizes, "<u4"), times)))
+        if not found:
+            return
+        every, keys, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+        found.clear()
+        order = np.lexsort((keys, every))
+        every, keys, sizes = every[order], keys[order], sizes[order]
+        # Equal sets count once.
+        first = np.r_[True, (every[1:] != every[:-1]) | (keys[1:] != keys[:-1])]
+        every, keys, sizes = every[first], keys[first], sizes[first]
+        _, times = np.unique(every, return_counts=True)
+        shown = np.repeat(times, times)
+        some = np.flatnonzero(shown > 1)
+        for at in range(0, len(some), 100_000):
+            k = some[at : at + 100_000]
+            yield pd.DataFrame({"key": keys[k], "size": sizes[k].astype("int64"), "signature": every[k].astype("int64"), "shown": shown[k]})
+
+    packed = sets.select("key", "fingerprint").mapInPandas(pack, "part int, signatures binary, keys binary, sizes binary, times binary")
+    return packed.repartition(parts, "part").drop("part").mapInPandas(count, "key long, size long, signature long, shown long")
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` (``src``, ``dst``) whose sets are alike by ``least``."""
+
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            near = [likeness(read_signatures(x), read_signatures(y), least) > 0 for x, y in zip(b["a"], b["b"], strict=True)]
+            yield b.loc[near, ["src", "dst"]]
+
+    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("key")).distinct()
+    own = sets.join(broadcast_if_small(wanted), "key", "left_semi").groupBy("key").agg(F.min("fingerprint").alias("fingerprint"))
+    a, b = (own.select(F.col("key").alias(k), F.col("fingerprint").alias(f)) for k, f in (("src", "a"), ("dst", "b")))
+    return stored(pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b").mapInPandas(verify, "src long, dst long"), "spot-links")
+
+
+def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """``key`` (hash of a fingerprint) and ``class_id`` of every different fingerprint:
+    the smallest ``doc_id`` that steps between sets alike by ``least`` reach.
+
+    A class of rows without a ``doc_id`` has no id."""
+
+    def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield b[["doc_id"]].assign(fingerprint=[written(signatures(t)) for t in b["text"]])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    sets = stored(texts.mapInPandas(prints, "doc_id long, fingerprint string").withColumn("key", F.xxhash64("fingerprint")), "spot-sets")
+    shared = _shared_signatures(sets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Signatures of one set only are the rarest, and come before all of these.
+    by_set = Window.partitionBy("key")
+    alone = F.col("size") - F.count(F.lit(1)).over(by_set)
+    rare = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
+    placed = shared.withColumns({"rank": F.row_number().over(by_set.orderBy("shown", "signature")), "rare": rare - alone}).where("rank <= rare")
+    # Sets alike by ``least`` are in one size class or in neighbouring ones.
+    size = F.floor(F.log(F.col("size").cast("double")) / -float(np.log(least)))
+    meeting = stored(placed.select("key", "signature", F.explode(F.array(size, size + 1)).alias("size")), "spot-meetings")
+    place = ["signature", "size"]
+    # First each set meets one other of its place, which joins large groups of near copies.
+    centres = meeting.groupBy(*place).agg(F.min("key").alias("dst"))
+    first = meeting.join(centres, place).where("key != dst").select(F.col("key").alias("src"), "dst").distinct()
+    links = _alike(stored(first, "spot-pairs"), sets, least)
+    nodes = meeting.select(F.col("key").alias("node"))
+    groups = connected_components(links, nodes)
+    # Then all that meet and are still apart.
+    grouped = stored(meeting.join(groups, F.col("key") == F.col("node")).select("key", *place, "component"), "spot-groups")
+    mixed = grouped.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(*place)
+    apart = grouped.join(mixed, place)
+    a, b = (apart.select(*place, F.col("key").alias(k), F.col("component").alias(c)) for k, c in (("src", "one"), ("dst", "other")))
+    rest = a.join(b, place).where("one < other").select("src", "dst").distinct()
+    links = links.unionByName(_alike(stored(rest, "spot-pairs"), sets, least))
+    groups = connected_components(links, nodes)
+    firsts = sets.groupBy("key").agg(F.min("doc_id").alias("first"))
+    named = firsts.join(groups, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("component", "key").alias("component"))
+    return named.join(named.groupBy("component").agg(F.min("first").alias("class_id")), "component").select("key", "class_id")
+
+
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
-    """Fingerprints of all documents beside those of their edited texts."""
+    """Fingerprints of all documents beside those of their edited texts, and
+    the ``class_id`` that near copies share."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return compare_with_edits(read_table(spark, base, "documents"), buckets)
+    docs = read_table(spark, base, "documents")
+    classes = stored(near_copy_classes(docs), "spot-classes")
+    rows = compare_with_edits(docs, buckets)
+    return rows.withColumn("key", F.xxhash64("fingerprint")).join(broadcast_if_small(classes), "key").select(*_COMPARED, "class_id")
