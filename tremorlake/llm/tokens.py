@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark import Broadcast
@@ -20,7 +22,9 @@ from tokenizers import Tokenizer
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" (?:\s|$)")
-_MARKS = ",.;:!?"
+#: Marks that form a piece of their own after a word; an apostrophe may begin a contraction.
+_MARKS = string.punctuation.replace("'", "")
+_BROKEN = re.compile(r"(\S+)(\n+)(\S.*)", re.DOTALL)
 
 
 def _byte_chars() -> dict[int, str]:
@@ -50,23 +54,48 @@ def words_of(text: str) -> list[str]:
     return _BEFORE_WORD.split(text) if _SPACE_RUN.search(text) else text.split(" ")
 
 
+def _is_latin(word: str) -> bool:
+    return word.isalpha() and (word.isascii() or max(word) < "\u0100")
+
+
+class KnownWords(dict[str, bytes]):
+    """Ids of words, worked out by ``find`` when first asked for.
+
+    At most ``most`` words are kept.  Once half as many are new, all that
+    were not asked for since the last time are forgotten."""
+
+    def __init__(self, find: Callable[[str], bytes], most: int):
+        super().__init__()
+        self._find, self._half, self._before = find, most // 2, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._before.get(word)
+        if ids is None:
+            ids = self._find(word)
+        if len(self) >= self._half:
+            self._before = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes whole texts exactly as ``Tokenizer.encode`` without special tokens.
 
-    ``max_words`` bounds the worker's memory: a full table of known words
-    is emptied and filled again."""
+    ``max_words`` bounds the worker's memory."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 700_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 900_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._max_words = max_words
-        self._words: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {}
         norm = self._tokenizer.normalizer
         self._lower = norm is not None and norm.normalize_str("A") == "a"
         self._lead = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0][:-1]
+        self._words = KnownWords(self._after_space, max_words)
+        self._line_starts = KnownWords(self._after_break, max_words // 8)
+        self._marks = KnownWords(self._steps, max_words // 64)
+        self._breaks = KnownWords(self._break, max_words // 64)
 
     def _whole(self, text: str) -> bytes:
         return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -81,33 +110,46 @@ class TextEncoder:
     def _piece(self, piece: str) -> bytes:
         return _pack([token.id for token in self._tokenizer.model.tokenize(piece)])
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a space and ``word``.
-
-        A run of Latin letters is one piece and closing marks after it are
-        another, so such words skip the normaliser and the split pattern."""
+    def _letters(self, word: str, lead: str) -> bytes | None:
+        """Ids of a run of Latin letters, which is one piece and so skips the
+        normaliser and the split pattern; None for any other word."""
+        if not _is_latin(word):
+            return None
+        if self._lower:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARS)
+        return self._piece(lead + word)
+
+    def _after_space(self, word: str) -> bytes:
+        """Ids of a space and ``word``."""
+        ids = self._letters(word, self._lead)
+        if ids is None:
+            ids = self._parts(word, self._words)
+        return self._steps(" " + word) if ids is None else ids
+
+    def _after_break(self, word: str) -> bytes:
+        """Ids of ``word`` after a line break, less those of the break."""
+        ids = self._letters(word, "")
+        if ids is None:
+            ids = self._parts(word, self._line_starts)
+        return self._steps("\n" + word)[len(self._steps("\n")) :] if ids is None else ids
+
+    def _parts(self, word: str, known: KnownWords) -> bytes | None:
+        """Ids of a word with closing marks or with line breaks inside, from those of
+        its parts; None for any other."""
+        broken = _BROKEN.fullmatch(word)
+        if broken:
+            head, breaks, tail = broken.groups()
+            return known[head] + self._breaks[breaks] + self._line_starts[tail]
         letters = word.rstrip(_MARKS)
-        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0100"):
-            if len(letters) < len(word):
-                marks = word[len(letters) :]
-                if marks not in self._marks:
-                    self._marks[marks] = self._steps(marks)
-                stem = self._words.get(letters)
-                return (self._word(letters) if stem is None else stem) + self._marks[marks]
-            if self._lower:
-                letters = letters.lower()
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(BYTE_CHARS)
-            return self._piece(self._lead + letters)
-        return self._steps(" " + word)
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self._words) + len(words) > self._max_words:
-            self._words.clear()
-            self._marks.clear()
-        for word in words:
-            if word not in self._words:
-                self._words[word] = self._word(word)
+        if len(letters) < len(word) and _is_latin(letters):
+            return known[letters] + self._marks[word[len(letters) :]]
+        return None
+
+    def _break(self, breaks: str) -> bytes:
+        """Ids of line breaks between two words."""
+        return self._steps(f" a{breaks}a")[len(self._piece(self._lead + "a")) : -len(self._piece("a"))]
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids; none for a null or empty text."""
@@ -116,17 +158,7 @@ class TextEncoder:
         if any(s in text for s in self._special):
             return self._whole(text)
         first, *rest = words_of(text)
-        known = self._words.__getitem__
-        head = self._steps(first) if first else b""
-        try:
-            return head + b"".join(map(known, rest))
-        except KeyError:
-            distinct = set(rest)
-            if len(distinct) > self._max_words:
-                return self._whole(text)
-            new = {w for w in distinct if w not in self._words}
-            self._learn(new if len(self._words) + len(new) <= self._max_words else distinct)
-            return head + b"".join(map(known, rest))
+        return (self._steps(first) if first else b"") + b"".join(map(self._words.__getitem__, rest))
 
 
 def _pack(ids: list[int]) -> bytes:
