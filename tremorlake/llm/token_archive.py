@@ -111,25 +111,22 @@ def write_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int)
     shared_ranks = spark.sparkContext.broadcast(rank_of)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, before = TaskContext.get().partitionId(), 0
         for b in batches:
             ranks = [shared_ranks.value[_from_planes(p)] for p in b["planes"]]
             packed = [pack_ranks(r) for r in ranks]
+            lengths = np.fromiter(map(len, ranks), np.int64, len(ranks))
+            ends = before + np.cumsum(lengths)
+            before = int(ends[-1]) if len(b) else before
             yield pd.DataFrame({
-                "doc_id": b["doc_id"], "n_tokens": [len(r) for r in ranks],
-                "control": [c for c, _ in packed], "data": [d for _, d in packed],
+                "doc_id": b["doc_id"], "n_tokens": lengths, "control": [c for c, _ in packed], "data": [d for _, d in packed],
+                "shard": shard, "first": ends - lengths,
             })
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, before = TaskContext.get().partitionId(), 0
-        for b in batches:
-            ends = before + b["n_tokens"].cumsum()
-            before = int(ends.iloc[-1]) if len(b) else before
-            yield b.assign(shard=shard, first=ends - b["n_tokens"])
-
-    columns = "doc_id long, n_tokens long, control binary, data binary"
-    packed = encoded.mapInPandas(pack, columns).withColumn("tie", F.xxhash64("control", "data"))
-    ordered = packed.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
-    ordered.mapInPandas(number, columns + ", shard long, first long").write.option("compression", "zstd").parquet(f"{path}/ids")
+    # Dealt out before packing, as finding the ranges reads all rows once more.
+    ordered = encoded.withColumn("tie", F.xxhash64("planes")).repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
+    columns = "doc_id long, n_tokens long, control binary, data binary, shard long, first long"
+    ordered.mapInPandas(pack, columns).write.option("compression", "zstd").parquet(f"{path}/ids")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
