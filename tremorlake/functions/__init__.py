@@ -8,7 +8,7 @@ from tremorlake.functions.timefn import (
     date_to_ms,
     epoch_ms_to_ntz,
     month_start,
-    ntz_to_epoch_ms,
+    ntz_to_epoch_us,
     url_date_param,
 )
 
@@ -19,7 +19,7 @@ __all__ = [
     "epoch_ms_to_ntz",
     "haversine_km",
     "month_start",
-    "ntz_to_epoch_ms",
+    "ntz_to_epoch_us",
     "py_strip",
     "region_of",
     "unit_vector",

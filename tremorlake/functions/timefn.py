@@ -27,10 +27,18 @@ def epoch_ms_to_ntz(ms: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", ms, ntz_epoch())
 
 
-def ntz_to_epoch_ms(ts: Column | str) -> Column:
-    """UTC wall-clock TIMESTAMP_NTZ back to epoch milliseconds (truncating)."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MILLISECOND", ntz_epoch(), ts)
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Exact seconds from one TIMESTAMP_NTZ to another, to the microsecond.
+
+    ``timestamp_diff`` is no use here: it moves wall-clock times that the
+    session zone skips in spring."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    return (end - start).cast("interval second").cast("decimal(20,6)")
+
+
+def ntz_to_epoch_us(ts: Column | str) -> Column:
+    """UTC wall-clock TIMESTAMP_NTZ back to epoch microseconds."""
+    return (seconds_between(ntz_epoch(), ts) * 1_000_000).cast("long")
 
 
 def date_to_ms(d: Column | str) -> Column:

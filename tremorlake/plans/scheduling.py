@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.timefn import seconds_between
 from tremorlake.operators.windows import assign_windows, overlapping_windows, schedule_windows
 from tremorlake.plans import common
 from tremorlake.plans.sqltext import current_events_sql
@@ -131,7 +132,7 @@ def task_run_durations(spark: SparkSession, base: str) -> DataFrame:
     runs = common.table(spark, base, common.TASK_RUNS)
     ok = F.max(F.when((F.col("task_name") == "load_warehouse") & (F.col("state") == "success"), 1)).alias("_ok")
     per_run = runs.groupBy(*RUN_KEY).agg(ok, F.min("started_at").alias("_s"), F.max("ended_at").alias("_e"))
-    dur = F.timestamp_diff("MICROSECOND", F.col("_s"), F.col("_e")) / F.lit(1e6)
+    dur = seconds_between("_s", "_e").cast("double")
     per_run = per_run.where(F.col("_ok") == 1).withColumn("_d", dur)
     return per_run.groupBy("schedule_id").agg(
         F.count(F.lit(1)).alias("runs"), F.avg("_d").alias("mean_s"), F.min("_d").alias("min_s"), F.max("_d").alias("max_s")

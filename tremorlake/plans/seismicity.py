@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.config import cut_lineage
-from tremorlake.functions.timefn import ntz_epoch
+from tremorlake.functions.timefn import ntz_to_epoch_us
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.proximity import Band, space_time_pairs
 from tremorlake.plans import common
@@ -158,22 +158,27 @@ def gardner_knopoff_decluster(spark: SparkSession, base: str) -> DataFrame:
 AFTERSHOCK_WINDOW_MS = 30 * DAY_MS
 
 
-def aftershocks(events: DataFrame, min_mag: float = 6.0, radius_km: float = 100.0,
-                window_ms: int = AFTERSHOCK_WINDOW_MS) -> DataFrame:
-    """Per event of magnitude ``min_mag`` or more: events later by more
-    than 0 and at most ``window_ms`` within ``radius_km``."""
+def aftershock_pairs(events: DataFrame, min_mag: float = 6.0, radius_km: float = 100.0,
+                     window_ms: int = AFTERSHOCK_WINDOW_MS) -> DataFrame:
+    """Every event of magnitude ``min_mag`` or more (``l_`` columns) with each
+    event later by more than 0 and at most ``window_ms`` within ``radius_km``."""
     located = events.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     mains = located.where(F.col("mag") >= min_mag).select(
-        "id", "mag", "time", "time_ms", "latitude", "longitude",
+        "id", "time_ms", "latitude", "longitude",
         F.lit(0).alias("_band"), F.lit(radius_km).alias("_radius"), F.lit(1).cast("long").alias("_lo"),
         F.lit(window_ms).cast("long").alias("_hi"),
     )
     band = [Band(0, radius_km * 1.0001, window_ms)]
     right = located.select("id", "mag", "time_ms", "latitude", "longitude")
-    pairs = space_time_pairs(mains, right, band, band="_band", radius="_radius", lo="_lo", hi="_hi")
-    counts = pairs.groupBy(F.col("l_id").alias("id")).agg(
+    return space_time_pairs(mains, right, band, band="_band", radius="_radius", lo="_lo", hi="_hi")
+
+
+def aftershocks(events: DataFrame, min_mag: float = 6.0) -> DataFrame:
+    """How many aftershocks each event of magnitude ``min_mag`` or more has, and the largest."""
+    counts = aftershock_pairs(events, min_mag).groupBy(F.col("l_id").alias("id")).agg(
         F.count(F.lit(1)).alias("aftershocks"), F.max("r_mag").alias("max_aftershock_mag")
     )
+    mains = events.where((F.col("mag") >= min_mag) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return mains.select("id", "mag", "time").join(counts, "id", "left").select(
         "id", "mag", "time", F.coalesce("aftershocks", F.lit(0)).alias("aftershocks"), "max_aftershock_mag"
     )
@@ -245,7 +250,7 @@ def merged_event_catalogue(spark: SparkSession, base: str) -> DataFrame:
     reports = events.join(associated_id_groups(spark, base).select("id", "group_id"), "id")
     best = F.min_by(F.struct("id", *columns), F.struct(
         ~F.col("status").eqNullSafe("reviewed"), F.col("updated").isNull(),
-        -F.timestamp_diff("MICROSECOND", ntz_epoch(), F.col("updated")), F.col("id"),
+        -ntz_to_epoch_us("updated"), F.col("id"),
     ))
     return reports.groupBy("group_id").agg(
         best.alias("best"), F.count(F.lit(1)).alias("reports"), F.count_distinct("net").alias("networks"),

@@ -120,14 +120,15 @@ def parse_documents(df: DataFrame, body: str = "body", out: str = "doc") -> Data
     Only structure decides whether a document can be read.  Its values are
     read as text and converted one by one, so a count written as ``3.0`` or
     as text keeps its value and a mistyped one becomes null alone.  Bodies
-    that are not valid JSON, or have text after it, keep their text in
+    that are not one JSON object, or have text after it, keep their text in
     ``out._corrupt_record``."""
-    whole = F.col(body).rlike(r"\}\s*$")
-    parsed = F.from_json(
-        F.when(whole, F.col(body)), FEED_AS_TEXT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-    )
+    # As the only element of an array, a document can't be followed by anything.
+    read = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(FEED_AS_TEXT))
+    only = F.when(F.size("_read") == 1, F.col("_read")[0])
     stray = F.from_json(F.lit("{}"), FEED).withField(CORRUPT_COLUMN, F.col(body))
-    return df.withColumn("_text", parsed).withColumn(out, F.when(F.col(body).isNull() | whole, _typed(F.col("_text"), FEED)).otherwise(stray)).drop("_text")
+    doc = F.when(only.isNotNull(), _typed(only, FEED)).when(F.col(body).isNotNull(), stray)
+    # Filters on the document stay above explode; below it, each would parse the body again.
+    return df.withColumn("_read", read).withColumn(out, F.explode(F.array(doc))).drop("_read")
 
 
 def attempt_reason(status: Column | str = "http_status", doc: str = "doc") -> Column:
