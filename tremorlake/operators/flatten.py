@@ -86,7 +86,8 @@ def stage_documents(docs: DataFrame, doc: str = "doc", keep: list[str] | None =
     """Decoded documents to the 38 staged columns (plus ``keep``).
 
     The feed's metadata status may be a number or a string; the declared
-    schema reads both as text.
+    schema reads both as text.  What documents hold outside that schema
+    stays together in ``undeclared``, if it was kept while decoding.
     """
     keep = keep or []
     rows = explode_features(docs, doc, keep)
@@ -94,4 +95,5 @@ def stage_documents(docs: DataFrame, doc: str = "doc", keep: list[str] | None =
     rows = unpack_coordinates(rows)
     rows = flatten_metadata(rows)
     rows = cast_nullable_ints(rows, ["properties_felt", "properties_nst"])
-    return rows.select(*keep, *[F.col(n).cast(t).alias(n) for n, t in STAGED_FIELDS])
+    undeclared = [F.concat("undeclared", "metadata_undeclared").alias("undeclared")] if "undeclared" in rows.columns else []
+    return rows.select(*keep, *[F.col(n).cast(t).alias(n) for n, t in STAGED_FIELDS], *undeclared)

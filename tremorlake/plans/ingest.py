@@ -38,6 +38,7 @@ from tremorlake.plans.sqltext import latest_usable_features_sql, ms_ts, region_s
 from tremorlake.plans.warehouse import PARTITIONS, clear_partitions, read_warehouse, replace_days
 from tremorlake.schemas import STAGED_FIELDS, WAREHOUSE_PARTITIONED
 from tremorlake.sources.feed import WINDOW_KEY, attempt_reason, parse_documents, recorded_transport, request_url
+from tremorlake.sources.feed_keys import KEPT, with_undeclared
 
 RAW_SCHEMA = T.StructType([
     T.StructField("request_url", T.StringType()),
@@ -51,9 +52,11 @@ RAW_SCHEMA = T.StructType([
     T.StructField("window_end", T.DateType()),
 ])
 
+# Beside the staged columns, what the feed sent under keys outside the declared schema.
 STAGED_ZONE_SCHEMA = T.StructType(
     [T.StructField(n, t) for n, t in STAGED_FIELDS]
-    + [T.StructField("feed_id", T.LongType()), T.StructField("window_start", T.DateType()),
+    + [T.StructField("undeclared", KEPT),
+       T.StructField("feed_id", T.LongType()), T.StructField("window_start", T.DateType()),
        T.StructField("window_end", T.DateType())]
 )
 
@@ -113,7 +116,7 @@ def ingest_windows(
     )
     failures.write.mode("overwrite").parquet(failures_path)
 
-    good = docs.where(F.col("reason").isNull())
+    good = with_undeclared(docs.where(F.col("reason").isNull()))
     staged = stage_documents(good, keep=WINDOW_KEY)
     _replace_by_window(staged).option("compression", "gzip").parquet(staged_path)
     # A window whose newest response has no features keeps no rows of an earlier one.

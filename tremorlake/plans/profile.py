@@ -5,6 +5,7 @@ region_counts          rows per region, most frequent first
 time_range             earliest and latest event time per staged document
 column_profile         type and non-null count of every staged column
 feed_extent            computed count and extent of each raw document vs declared
+feed_key_inventory     every key of the raw documents with its types, declared or not
 preview_rows           the first rows of the staged table in a defined order
 window_size_profile    size of each staged window, to spot oversized ones
 staged_datetime_columns readable timestamps beside the epoch-ms columns
@@ -23,6 +24,7 @@ from tremorlake.plans import common
 from tremorlake.plans.sqltext import ms_ts, region_sql
 from tremorlake.schemas import STAGED_WITH_WINDOW
 from tremorlake.sources.feed import attempt_reason, parse_documents
+from tremorlake.sources.feed_keys import is_feature_collection, key_inventory, with_json
 
 
 def count_regions(rows: DataFrame, place: str = "properties_place") -> DataFrame:
@@ -162,6 +164,13 @@ def feed_extent(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def feed_key_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Every key of the usable feed documents with its JSON types."""
+    good = common.table(spark, base, common.FEED_BODIES).where("http_status = 200")
+    documents = with_json(good.select(F.col("fetch_id").alias("document"), "body")).where(is_feature_collection(F.col("json")))
+    return key_inventory(documents.select("document", "json"))
+
+
 def preview_rows(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """The first ``n`` staged rows by time (nulls last), id, window, document."""
     return (
