@@ -15,14 +15,12 @@ which are their content; such lines recur only if they are equal.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +29,8 @@ from tremorlake.sources.tables import read_table
 
 _FIELD = re.compile(rb"[^ \t\v\f\r\n]*[0-9][^ \t\v\f\r\n]*")
 _LETTER = re.compile(r"[^\W\d_]")
-_FIELD_CODE = zlib.crc32(b"0") & 0xFFFF
-_FIELD_BYTES = _FIELD_CODE.to_bytes(2, "little")
+#: Begins the code of a line that recurs only if it is equal; no token has one.
+_LITERAL = b"\n"
 _LEADING = 3
 #: Words that a line needs for each of its tokens with a digit, for these to be fields.
 _WORDS_A_FIELD = 2
@@ -58,9 +56,9 @@ def _has_template(tokens: list[bytes], min_words: int) -> bool:
 def line_codes(text: str | None, min_tokens: int) -> list[tuple[int, bytes]]:
     """Number and code of every line of at least ``min_tokens`` tokens.
 
-    Tokens are written as 16-bit checksums; those with a digit are alike.  A
-    line with fewer than ``min_tokens`` words, or too few for its numbers, has
-    a digest of odd length instead, which only equal tokens share."""
+    A code is the line's tokens with single spaces between them; those with a
+    digit are written ``0``.  A line with fewer than ``min_tokens`` words, or too
+    few for its numbers, keeps all its tokens and begins with a line break."""
     out = []
     written = (text or "").encode()
     own: list[bytes] = []
@@ -69,10 +67,10 @@ def line_codes(text: str | None, min_tokens: int) -> list[tuple[int, bytes]]:
         if len(tokens) < min_tokens:
             continue
         if _has_template(tokens, min_tokens):
-            out.append((n, np.fromiter(map(zlib.crc32, tokens), np.uint32, len(tokens)).astype("<u2").tobytes()))
+            out.append((n, b" ".join(tokens)))
         else:
             own = own or written.split(b"\n")
-            out.append((n, xxhash.xxh3_128_digest(b" ".join(own[n].split())) + b"="))
+            out.append((n, _LITERAL + b" ".join(own[n].split())))
     return out
 
 
@@ -88,15 +86,16 @@ class LeafTemplates:
         # Lines that differ in k places agree in one of any k + 1.
         self._probes = range(max(0, min(_LEADING, tokens - self._differ - 1)), tokens)[: self._differ + 1]
         self._by_token: dict[tuple[int, int], list[int]] = defaultdict(list)
+        # Tokens are numbered as they turn up; a field is number 0.
+        self._numbers: dict[bytes, int] = {b"0": 0}
         self.templates: list[np.ndarray] = []
         self._fields: list[np.ndarray] = []
 
-    def add(self, code: bytes) -> int:
-        """The template that ``code`` joins, or its own if none is close."""
-        line = np.frombuffer(code, "<u2")
-        # The checksum of a field is looked for in the bytes first, as most lines have none.
-        fields = np.count_nonzero(line == _FIELD_CODE) if _FIELD_BYTES in code else 0
-        differ = int((len(line) - fields) * self._apart + 1e-9)
+    def add(self, tokens: list[bytes]) -> int:
+        """The template that a line joins, or its own if none is close."""
+        numbers = self._numbers
+        line = np.array([numbers.setdefault(t, len(numbers)) for t in tokens])
+        differ = int((len(line) - tokens.count(b"0")) * self._apart + 1e-9)
         seen = set()
         for p in self._probes:
             for k in self._by_token[p, int(line[p])]:
@@ -138,10 +137,13 @@ def _recurring(rows: Iterator[tuple[int, bytes, int, int]], alike: float) -> Ite
         found: dict[bytes | tuple[int, int], list] = {}
         tree: dict[int, LeafTemplates] = {}
         for _, code, first, last in leaf:
-            if len(code) % 2:
+            if code.startswith(_LITERAL):
                 key = code
             else:
-                key = len(code), tree.setdefault(len(code), LeafTemplates(len(code) // 2, alike)).add(code)
+                tokens = code.split(b" ")
+                if len(tokens) not in tree:
+                    tree[len(tokens)] = LeafTemplates(len(tokens), alike)
+                key = len(tokens), tree[len(tokens)].add(tokens)
             template = found.setdefault(key, [first, last, set()])
             template[0], template[1] = min(template[0], first), max(template[1], last)
             template[2].add(code)
@@ -174,7 +176,10 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, alike: float = 0.
         while some := list(islice(found, 50_000)):
             yield pd.DataFrame(some, columns=["code", "stays"])
 
-    leaf = F.xxhash64(F.length("code"), F.substring("code", 1, 2 * _LEADING))
+    # Lines of one leaf have as many spaces and begin with the same tokens; a literal line is alone.
+    line = F.col("code").cast("string")
+    beginning = F.when(line.startswith(_LITERAL.decode()), line).otherwise(F.substring_index(line, " ", _LEADING))
+    leaf = F.xxhash64(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))), beginning)
     leaves = merged.withColumn("leaf", leaf).repartition("leaf").sortWithinPartitions("leaf", "code").select("leaf", "code", "first", "last")
     stays = leaves.mapInPandas(match, "code binary, stays long").select(F.xxhash64("code").alias("code"), "stays")
     repeats = lines.select("id", "key", "line", F.xxhash64("code").alias("code")).join(stays, "code").where(F.col("id") != F.col("stays"))
