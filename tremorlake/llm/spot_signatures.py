@@ -210,6 +210,49 @@ def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return stored(pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b").mapInPandas(verify, "src long, dst long"), "spot-links")
 
 
+def _joined_where_alike(meeting: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """``node`` and ``component`` of all sets in ``meeting`` (``key``, ``size``, ``common``, ``place``),
+    joined by steps between sets that meet in a place and are alike by ``least``.
+
+    Not all pairs of a crowded place are compared.  A few of its sets are
+    compared with the others, and whatever is joined by then needs no further
+    comparison.  Those few are done, and the next round takes more of them,
+    until what is left in each place is joined.  A set's signatures that occur
+    nowhere else already rule out most pairs that aren't alike."""
+    groups = stored(meeting.select(F.col("key").alias("node"), F.col("key").alias("component")).distinct(), "spot-groups")
+    centres = 1
+    while True:
+        placed = meeting.join(groups, F.col("key") == F.col("node")).drop("node")
+        mixed = placed.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("place")
+        meeting = stored(placed.join(mixed, "place"), "spot-meetings")
+        if meeting.isEmpty():
+            return groups
+        # Members of small components first, and of these the ones that have most in common with others.
+        members = meeting.groupBy("place", "component").agg(F.count(F.lit(1)).alias("members"))
+        order = Window.partitionBy("place").orderBy("members", F.col("common") - F.col("size"), "key")
+        chosen = meeting.join(members, ["place", "component"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres)
+        chosen = stored(chosen.select("place", *(F.col(c).alias(f"_{c}") for c in ("key", "size", "common", "component"))), "spot-centres")
+        most = F.least("common", "_common")
+        possible = (F.col("component") != F.col("_component")) & (most >= least * (F.col("size") + F.col("_size") - most) - 1e-9)
+        pairs = meeting.join(broadcast_if_small(chosen), "place").where(possible)
+        pairs = stored(pairs.select(F.least("key", "_key").alias("src"), F.greatest("key", "_key").alias("dst")).distinct(), "spot-pairs")
+        groups = _merged(groups, _alike(pairs, sets, least))
+        done = chosen.select("place", F.col("_key").alias("key"))
+        meeting = stored(meeting.drop("component").join(done, ["place", "key"], "left_anti"), "spot-meetings")
+        centres *= 4
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` with the components joined that ``links`` connect."""
+    a, b = (groups.select(F.col("node").alias(n), F.col("component").alias(c)) for n, c in (("src", "one"), ("dst", "other")))
+    edges = stored(links.join(a, "src").join(b, "dst").select(F.col("one").alias("src"), F.col("other").alias("dst")).distinct(), "spot-edges")
+    if edges.isEmpty():
+        return groups
+    names = connected_components(edges, edges.select(F.explode(F.array("src", "dst")).alias("node")))
+    renamed = names.select(F.col("node").alias("component"), F.col("component").alias("new"))
+    return stored(groups.join(renamed, "component", "left").select("node", F.coalesce("new", "component").alias("component")), "spot-groups")
+
+
 def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``key`` (hash of a fingerprint) and ``class_id`` of every different fingerprint:
     the smallest ``doc_id`` that steps between sets alike by ``least`` reach.
@@ -225,27 +268,14 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     shared = _shared_signatures(sets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Signatures of one set only are the rarest, and come before all of these.
     by_set = Window.partitionBy("key")
-    alone = F.col("size") - F.count(F.lit(1)).over(by_set)
+    common = F.count(F.lit(1)).over(by_set)
     rare = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
-    placed = shared.withColumns({"rank": F.row_number().over(by_set.orderBy("shown", "signature")), "rare": rare - alone}).where("rank <= rare")
+    placed = shared.withColumns({"rank": F.row_number().over(by_set.orderBy("shown", "signature")), "common": common})
+    placed = placed.where(F.col("rank") <= rare - (F.col("size") - F.col("common")))
     # Sets alike by ``least`` are in one size class or in neighbouring ones.
-    size = F.floor(F.log(F.col("size").cast("double")) / -float(np.log(least)))
-    meeting = stored(placed.select("key", "signature", F.explode(F.array(size, size + 1)).alias("size")), "spot-meetings")
-    place = ["signature", "size"]
-    # First each set meets one other of its place, which joins large groups of near copies.
-    centres = meeting.groupBy(*place).agg(F.min("key").alias("dst"))
-    first = meeting.join(centres, place).where("key != dst").select(F.col("key").alias("src"), "dst").distinct()
-    links = _alike(stored(first, "spot-pairs"), sets, least)
-    nodes = meeting.select(F.col("key").alias("node"))
-    groups = connected_components(links, nodes)
-    # Then all that meet and are still apart.
-    grouped = stored(meeting.join(groups, F.col("key") == F.col("node")).select("key", *place, "component"), "spot-groups")
-    mixed = grouped.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(*place)
-    apart = grouped.join(mixed, place)
-    a, b = (apart.select(*place, F.col("key").alias(k), F.col("component").alias(c)) for k, c in (("src", "one"), ("dst", "other")))
-    rest = a.join(b, place).where("one < other").select("src", "dst").distinct()
-    links = links.unionByName(_alike(stored(rest, "spot-pairs"), sets, least))
-    groups = connected_components(links, nodes)
+    size_class = F.floor(F.log(F.col("size").cast("double")) / -float(np.log(least)))
+    meeting = stored(placed.select("key", "size", "common", F.explode(F.array(*(F.xxhash64("signature", size_class + k) for k in (0, 1)))).alias("place")), "spot-meetings")
+    groups = _joined_where_alike(meeting, sets, least)
     firsts = sets.groupBy("key").agg(F.min("doc_id").alias("first"))
     named = firsts.join(groups, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("component", "key").alias("component"))
     return named.join(named.groupBy("component").agg(F.min("first").alias("class_id")), "component").select("key", "class_id")
