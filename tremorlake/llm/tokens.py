@@ -84,7 +84,7 @@ class TextEncoder:
 
     ``max_words`` bounds the worker's memory."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 300_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
