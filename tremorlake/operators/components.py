@@ -56,23 +56,22 @@ def _consistent(e: DataFrame, labels: DataFrame) -> bool:
     return e.join(a, "src").join(b, "dst").where(F.col("ca") != F.col("cb")).isEmpty()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``component`` (smallest node of its component) for every node.
 
     ``edges`` has ``src`` and ``dst``; ``nodes`` has ``node`` and may hold
     nodes without edges.  Rounds run until the edge table stops changing
-    and every edge joins two nodes of one label; fails if that takes more
-    than ``max_rounds``."""
+    and every edge joins two nodes of one label."""
     e = cut_lineage(_undirected(edges))
     prev = _fingerprint(e)
-    for _ in range(max_rounds):
+    while True:
         e = cut_lineage(_small_star(_large_star(e)))
         cur = _fingerprint(e)
         if cur == prev and _consistent(e, _labels(e)):
             break
+        if cur == prev:
+            raise RuntimeError("connected components made no progress")
         prev = cur
-    else:
-        raise RuntimeError("connected components did not converge")
     return nodes.select("node").distinct().join(_labels(e), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )

@@ -83,7 +83,7 @@ def _gk_bands(events: DataFrame) -> list[Band]:
     return bands
 
 
-def decluster(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def decluster(events: DataFrame) -> DataFrame:
     """Gardner-Knopoff declustering of ``events`` (id, mag, time_ms,
     latitude, longitude).
 
@@ -113,7 +113,7 @@ def decluster(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     status = cut_lineage(ev.select("id", F.lit(None).cast("string").alias("main_of")))
     decided = None
-    for _ in range(max_rounds):
+    while True:
         undecided = status.where(F.col("main_of").isNull()).select("id")
         if undecided.isEmpty():
             break
@@ -143,8 +143,6 @@ def decluster(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
             pairs.join(step.select(F.col("id").alias("x")), "x", "left_anti")
             .join(step.where(F.col("main_of") != F.col("id")).select(F.col("id").alias("e")), "e", "left_anti")
         )
-    else:
-        raise RuntimeError("declustering did not settle")
     return status.select("id", (F.col("main_of") == F.col("id")).alias("is_mainshock"), F.col("main_of").alias("mainshock_id"))
 
 

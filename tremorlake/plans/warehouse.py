@@ -10,7 +10,8 @@ upsert_latest          keep one row per event id, its newest revision
 
 Writes are idempotent where the job calls for it: a day replace writes
 whole days with dynamic partition overwrite, so a retried or rerun job
-leaves the same table.
+leaves the same table.  Jobs that rewrite days from their own old rows keep
+a copy until they are done, so that a crash in between loses nothing.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from tremorlake.operators.revisions import newest_revision
 from tremorlake.operators.transform import AFTER, BEFORE, KEPT, NULL_TIME, to_warehouse_rows
 from tremorlake.plans import common
 from tremorlake.plans.sqltext import WAREHOUSE_COLUMN_LIST, staged_union_sql, warehouse_rows_sql
+from tremorlake.replacement import finish_replacements, replace_partitions
 from tremorlake.schemas import (
     STAGED_WITH_WINDOW,
     WAREHOUSE,
@@ -129,6 +131,14 @@ def replace_days(rows: DataFrame, path: str, days: DataFrame) -> int:
     return clear_days(spark, path, emptied.collect())
 
 
+def swap_days(rows: DataFrame, days: DataFrame, path: str) -> int:
+    """Let ``rows`` be all that ``days`` (year, event_date) of the warehouse at
+    ``path`` hold.  Returns the number of days left without rows."""
+    write_warehouse(rows, path, REPLACE)
+    emptied = days.join(rows.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
+    return clear_days(rows.sparkSession, path, emptied.collect())
+
+
 @dataclass
 class LoadReport:
     """Rows written and rows the window filter dropped, by reason."""
@@ -233,13 +243,12 @@ def repeat_days(table: DataFrame) -> DataFrame:
 def dedup_warehouse(spark: SparkSession, path: str) -> int:
     """Collapse exact repeats in the warehouse at ``path``, rewriting only
     the days that held them.  Returns the number of days rewritten."""
+    finish_replacements(spark, path, swap_days)
     table = read_warehouse(spark, path)
     days = cut_lineage(repeat_days(table))
-    # The rewrite reads the days it replaces, so it is materialised first.
-    fixed = cut_lineage(table.join(days, PARTITIONS, "left_semi").distinct())
     n = days.count()
     if n:
-        write_warehouse(fixed, path, REPLACE)
+        replace_partitions(table.join(days, PARTITIONS, "left_semi").distinct(), days, path, swap_days)
     return n
 
 
@@ -273,6 +282,7 @@ def upsert_latest(spark: SparkSession, path: str, staged: DataFrame) -> UpsertRe
 
     A day whose every row was superseded by a revision on another day is
     cleared; such days are counted in the report."""
+    finish_replacements(spark, path, swap_days)
     cols = WAREHOUSE_PARTITIONED.fieldNames()
     old = read_warehouse(spark, path)
     order = ["updated", "_src", "metadata_generated", "window_start"]
@@ -298,12 +308,7 @@ def upsert_latest(spark: SparkSession, path: str, staged: DataFrame) -> UpsertRe
         return UpsertReport(0, 0)
     others = old.join(changed, PARTITIONS, "left_semi").join(touched, "id", "left_anti").select(*cols)
     rows = others.unionByName(best.join(changed, PARTITIONS, "left_semi").select(*cols))
-    filled = cut_lineage(rows.select(*PARTITIONS).distinct())
-    # Spark moves new files into place after every task has read the old ones.
-    write_warehouse(rows, path, REPLACE)
-    emptied = changed.join(filled, PARTITIONS, "left_anti").collect()
-    clear_days(spark, path, emptied)
-    return UpsertReport(rewritten, len(emptied))
+    return UpsertReport(rewritten, replace_partitions(rows, changed, path, swap_days))
 
 
 def latest_revision_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.config import cut_lineage
+from tremorlake.replacement import finish_replacements, replace_partitions
 
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet",
@@ -45,22 +46,30 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
+def swap_buckets(rows: DataFrame, buckets: DataFrame, path: str) -> int:
+    """Let ``rows`` be all that their buckets of the table at ``path`` hold.
+
+    Adaptive execution splits a large bucket over several tasks and files."""
+    (rows.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(path))
+    return 0
+
+
 def upsert_by_key(changed: DataFrame, path: str, key: str | list[str], buckets: int = 64, bucket: Column | None = None) -> None:
     """Merge ``changed`` rows into the Parquet table at ``path`` by ``key``.
 
     The table is partitioned into ``buckets`` hash buckets of the key, or by
     the integer ``bucket``, which suits keys that change together.  Only
-    buckets holding changed keys are read, merged and rewritten, with a dynamic
-    partition overwrite, so replaying a batch gives the same table."""
+    buckets holding changed keys are read, merged and rewritten, so replaying
+    a batch gives the same table, also after a crash while writing."""
     spark = changed.sparkSession
     changed = cut_lineage(changed.withColumn("_bucket", bucket_of(key, buckets) if bucket is None else bucket))
     ensure_table(spark, path, changed.schema)
+    finish_replacements(spark, path, swap_buckets)
     old = spark.read.schema(changed.schema).parquet(path)
     touched = changed.select("_bucket").distinct()
     kept = old.join(touched, "_bucket", "left_semi").join(changed.select(key), key, "left_anti")
-    merged = cut_lineage(kept.unionByName(changed))
-    (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
+    replace_partitions(kept.unionByName(changed), touched, path, swap_buckets)
 
 
 def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -18,6 +18,10 @@ reported in the log, and a rerun without new input changes nothing.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +60,19 @@ STORE_SCHEMA = T.StructType(
 )
 
 
+def day_spans(days: DataFrame) -> list[tuple[date, date]]:
+    """First and last day of each stretch of ``days`` (event_date).
+
+    A stretch goes on over gaps of up to a month, so the calendar bounds
+    their number, however many windows a batch touches."""
+    months = days.groupBy(F.trunc("event_date", "month").alias("m")).agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    spans: list[tuple[date, date]] = []
+    for r in months.where(F.col("m").isNotNull()).orderBy("m").collect():
+        joined = bool(spans) and (r["first"] - spans[-1][1]).days <= 31
+        spans.append((spans.pop()[0] if joined else r["first"], r["last"]))
+    return spans
+
+
 class RawLoader:
     """The per-batch work of the raw-zone stream, over four locations."""
 
@@ -86,13 +103,13 @@ class RawLoader:
 
     def rebuild_days(self, spark: SparkSession, windows: DataFrame) -> None:
         days = window_days(windows, "feed_id").select(F.col("day").alias("event_date")).distinct()
-        bounds = days.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
+        spans = day_spans(days)
+        if not spans:
             return
         current = self.current_attempts(spark).where(F.col("reason").isNull()).drop("reason")
-        store = spark.read.schema(STORE_SCHEMA).parquet(self.store).where(
-            (F.col("window_start") <= F.lit(bounds["hi"])) & (F.col("window_end") > F.lit(bounds["lo"]))
-        )
+        # These are partition columns, so other windows' folders aren't read.
+        reaches = [(F.col("window_start") <= F.lit(last)) & (F.col("window_end") > F.lit(first)) for first, last in spans]
+        store = spark.read.schema(STORE_SCHEMA).parquet(self.store).where(reduce(or_, reaches))
         live = store.join(current, STORE_KEY, "left_semi")
         out = to_warehouse_rows(live, window_start=F.col("window_start"), window_end=F.col("window_end"))
         out = out.join(broadcast_if_small(days, self.max_broadcast_days), "event_date", "left_semi")
