@@ -185,13 +185,17 @@ def copy_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns kept."""
+    """``docs`` with one row of each group of equal texts, all columns kept.
+
+    The longest text stays, then the smallest ``doc_id``; rows that agree in
+    both are as good as each other, and one of them stays."""
     _, groups = copy_groups(docs)
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
-    stays = groups.select(key.alias("id"), "digest")
-    keyed = docs.select(F.struct("*").alias("doc"), key.alias("id"), text_digest(F.col("text")).alias("digest"))
+    stays = groups.select(key.alias("id"), "digest", "n_chars")
+    n_chars = F.length(F.coalesce(F.col("text").cast("string"), F.lit(""))).cast("long")
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("id"), text_digest(F.col("text")).alias("digest"), n_chars.alias("n_chars"))
     # Rows equal in id and text are still together here; one of them is enough.
-    return keyed.join(stays, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("doc.*")
+    return keyed.join(stays, ["id", "digest", "n_chars"], "left_semi").dropDuplicates(["id", "digest"]).select("doc.*")
 
 
 def document_copies(spark: SparkSession, base: str) -> DataFrame:
