@@ -10,6 +10,7 @@ proximity_duplicate_pairs near-simultaneous nearby events of other networks
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,14 +73,14 @@ def gk_days(mag):
 
 
 def _gk_bands(events: DataFrame) -> list[Band]:
-    """One band per whole magnitude, sized by the band's largest window.
+    """One band per whole magnitude, its cells as wide as the band's largest window.
     The list is bounded by the magnitude range, not by the data size."""
     rows = events.groupBy("_band").agg(F.max("mag").alias("m")).collect()
     bands = []
     for r in rows:
         m = float(r["m"])
         days = max(gk_days(m), gk_days(min(m, GK_TIME_SPLIT - 1e-9)))
-        bands.append(Band(int(r["_band"]), gk_distance_km(m) * 1.0001, int(math.ceil(days * DAY_MS)) + 1))
+        bands.append(Band(int(r["_band"]), 2 * gk_distance_km(m), int(math.ceil(days * DAY_MS)) + 1))
     return bands
 
 
@@ -93,57 +94,45 @@ def decluster(events: DataFrame) -> DataFrame:
     event's coverers are the earlier-visited events whose window holds it;
     it depends on the first coverer that is a mainshock, or is a mainshock
     itself when none of its coverers is.  Coverer pairs come from a banded
-    proximity join; statuses are then settled in rounds, each deciding
-    every event whose earlier coverers are decided, with the pair table
-    shrinking as events settle."""
-    ev = events.select(
+    proximity join.  In every round, events without an open coverer are
+    mainshocks and all that they cover depends; pairs of decided events
+    are dropped from the open ones.
+
+    All joins shuffle: what a broadcast holds stays with the driver, and
+    pairs grow faster than events."""
+    ev = cut_lineage(events.select(
         "id", "mag", "time_ms", "latitude", "longitude",
-        F.struct((-F.col("mag")).alias("nm"), F.col("time_ms").alias("t"), F.col("id").alias("i")).alias("key"),
         F.floor("mag").cast("int").alias("_band"),
         gk_distance_km(F.col("mag")).alias("_radius"),
         F.lit(0).cast("long").alias("_lo"),
         (gk_days(F.col("mag")) * F.lit(float(DAY_MS))).alias("_hi"),
-    )
-    ev = cut_lineage(ev)
-    bands = _gk_bands(ev)
-    right = ev.select("id", "time_ms", "latitude", "longitude", "key")
-    pairs = space_time_pairs(ev, right, bands, band="_band", radius="_radius", lo="_lo", hi="_hi")
-    pairs = pairs.where((F.col("l_id") != F.col("r_id")) & (F.col("l_key") < F.col("r_key")))
-    pairs = cut_lineage(pairs.select(F.col("l_id").alias("e"), F.col("l_key").alias("ekey"), F.col("r_id").alias("x")))
-
-    status = cut_lineage(ev.select("id", F.lit(None).cast("string").alias("main_of")))
-    decided = None
-    while True:
-        undecided = status.where(F.col("main_of").isNull()).select("id")
-        if undecided.isEmpty():
-            break
-        known = decided if decided is not None else status.where(F.lit(False))
-        p = pairs.join(known.select(F.col("id").alias("e"), F.col("main_of").alias("e_main")), "e", "left")
-        p = p.where(F.col("e_main").isNull() | (F.col("e_main") == F.col("e")))
-        agg = p.groupBy("x").agg(
-            F.min(F.when(F.col("e_main").isNull(), F.col("ekey"))).alias("first_unknown"),
-            F.min(F.when(F.col("e_main").isNotNull(), F.struct("ekey", "e"))).alias("first_main"),
-        )
-        fm = F.col("first_main")
-        fu = F.col("first_unknown")
-        verdict = (
-            F.when(fm.isNotNull() & (fu.isNull() | (fm["ekey"] < fu)), fm["e"])
-            .when(fm.isNull() & fu.isNull(), F.col("id"))
-        )
-        step = undecided.join(agg.withColumnRenamed("x", "id"), "id", "left").select("id", verdict.alias("main_of"))
-        step = step.where(F.col("main_of").isNotNull())
-        step = cut_lineage(step)
-        if step.isEmpty():
+    ))
+    right = ev.select("id", "mag", "time_ms", "latitude", "longitude")
+    pairs = space_time_pairs(ev, right, _gk_bands(ev), band="_band", radius="_radius", lo="_lo", hi="_hi")
+
+    def visit(side: str):
+        return F.struct((-F.col(f"{side}_mag")).alias("nm"), F.col(f"{side}_time_ms").alias("t"), F.col(f"{side}_id").alias("i"))
+
+    pairs = pairs.where((F.col("l_id") != F.col("r_id")) & (visit("l") < visit("r")))
+    covers = cut_lineage(pairs.select(F.col("l_id").alias("e"), F.col("r_id").alias("x"), (-F.col("l_mag")).alias("nm"), F.col("l_time_ms").alias("t")))
+
+    undecided, marked = covers.select("e", "x"), [covers.select("x").limit(0)]
+    while not undecided.isEmpty():
+        free = undecided.select("e").distinct().join(undecided.select(F.col("x").alias("e")).hint("merge"), "e", "left_anti")
+        new = cut_lineage(undecided.join(free.hint("merge"), "e", "left_semi").select("x").distinct())
+        if new.isEmpty():
             raise RuntimeError("declustering made no progress")
-        decided = step if decided is None else cut_lineage(decided.unionByName(step))
-        status = cut_lineage(
-            status.join(step.select("id"), "id", "left_anti").unionByName(step)
+        undecided = cut_lineage(
+            undecided.join(new.hint("merge"), "x", "left_anti").join(new.select(F.col("x").alias("e")).hint("merge"), "e", "left_anti")
         )
-        pairs = cut_lineage(
-            pairs.join(step.select(F.col("id").alias("x")), "x", "left_anti")
-            .join(step.where(F.col("main_of") != F.col("id")).select(F.col("id").alias("e")), "e", "left_anti")
-        )
-    return status.select("id", (F.col("main_of") == F.col("id")).alias("is_mainshock"), F.col("main_of").alias("mainshock_id"))
+        marked.append(new)
+        if len(marked) == 16:
+            marked = [cut_lineage(reduce(DataFrame.unionByName, marked))]
+
+    dependent = reduce(DataFrame.unionByName, marked).select(F.col("x").alias("e"))
+    first = covers.join(dependent.hint("merge"), "e", "left_anti").groupBy(F.col("x").alias("id")).agg(F.min(F.struct("nm", "t", "e")).alias("first"))
+    main = F.coalesce("first.e", "id")
+    return ev.select("id").join(first.hint("merge"), "id", "left").select("id", (main == F.col("id")).alias("is_mainshock"), main.alias("mainshock_id"))
 
 
 def gardner_knopoff_decluster(spark: SparkSession, base: str) -> DataFrame:
@@ -166,7 +155,7 @@ def aftershock_pairs(events: DataFrame, min_mag: float = 6.0, radius_km: float =
         F.lit(0).alias("_band"), F.lit(radius_km).alias("_radius"), F.lit(1).cast("long").alias("_lo"),
         F.lit(window_ms).cast("long").alias("_hi"),
     )
-    band = [Band(0, radius_km * 1.0001, window_ms)]
+    band = [Band(0, 2 * radius_km, window_ms)]
     right = located.select("id", "mag", "time_ms", "latitude", "longitude")
     return space_time_pairs(mains, right, band, band="_band", radius="_radius", lo="_lo", hi="_hi")
 
@@ -194,7 +183,7 @@ def duplicate_pairs(events: DataFrame, max_dt_ms: int = 16_000, radius_km: float
         F.lit(0).alias("_band"), F.lit(radius_km).alias("_radius"),
         F.lit(-max_dt_ms).cast("long").alias("_lo"), F.lit(max_dt_ms).cast("long").alias("_hi"),
     )
-    band = [Band(0, radius_km * 1.0001, max_dt_ms)]
+    band = [Band(0, radius_km, max_dt_ms)]
     right = located.select("id", "net", "ids", "time_ms", "latitude", "longitude")
     pairs = space_time_pairs(located, right, band, band="_band", radius="_radius", lo="_lo", hi="_hi")
     pairs = pairs.where((F.col("l_id") < F.col("r_id")) & ~F.col("l_net").eqNullSafe(F.col("r_net")))
