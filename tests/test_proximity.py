@@ -4,7 +4,7 @@ import random
 
 from tests.plain_versions import haversine
 from tremorlake.operators.proximity import Band, space_time_pairs
-from tremorlake.plans import seismicity
+from tremorlake.plans import hazard, seismicity
 
 SCHEMA = "id long, band int, radius double, lo long, hi long, time_ms long, latitude double, longitude double"
 
@@ -48,3 +48,8 @@ def test_pairs_are_not_broadcast(spark, capsys):
 def test_declustering_is_not_broadcast(spark, capsys):
     df = spark.createDataFrame([("a", 5.0, 0, 1.0, 2.0), ("b", 3.0, 9, 1.0, 2.0)], "id string, mag double, time_ms long, latitude double, longitude double")
     assert "Broadcast" not in _plan(seismicity.decluster(df), capsys)
+
+
+def test_mainshocks_of_the_rate_map_are_not_broadcast(spark, sf0001, capsys, monkeypatch):
+    monkeypatch.setattr(hazard, "smoothed_rates", lambda events, years: events)
+    assert "Broadcast" not in _plan(hazard.smoothed_seismicity_map(spark, sf0001), capsys)

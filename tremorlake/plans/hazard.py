@@ -141,4 +141,4 @@ def smoothed_seismicity_map(spark: SparkSession, base: str) -> DataFrame:
     columns = ["id", "mag", "time_ms", "latitude", "longitude"]
     events = cut_lineage(common.current(spark, base, columns=columns).where("mag IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"))
     mains = decluster(events).where("is_mainshock").select("id")
-    return smoothed_rates(events.where("mag >= 2.5").join(mains, "id"), years=3287 / 365.25)
+    return smoothed_rates(events.where("mag >= 2.5").join(mains.hint("merge"), "id"), years=3287 / 365.25)
