@@ -3,7 +3,7 @@
 import random
 
 from tests.plain_versions import haversine
-from tremorlake.operators.proximity import Band, space_time_pairs
+from tremorlake.operators.proximity import Band, probe_keys, space_time_pairs
 from tremorlake.plans import hazard, seismicity
 
 SCHEMA = "id long, band int, radius double, lo long, hi long, time_ms long, latitude double, longitude double"
@@ -53,3 +53,18 @@ def test_declustering_is_not_broadcast(spark, capsys):
 def test_mainshocks_of_the_rate_map_are_not_broadcast(spark, sf0001, capsys, monkeypatch):
     monkeypatch.setattr(hazard, "smoothed_rates", lambda events, years: events)
     assert "Broadcast" not in _plan(hazard.smoothed_seismicity_map(spark, sf0001), capsys)
+
+
+def test_duplicate_search_emits_few_keys(spark, monkeypatch):
+    asked = {}
+
+    def join(left, right, bands, **names):
+        asked["keys"] = probe_keys(left, bands, **names, t="time_ms", lat="latitude", lon="longitude").count()
+        return space_time_pairs(left, right, bands, **names)
+
+    monkeypatch.setattr(seismicity, "space_time_pairs", join)
+    rnd = random.Random(2)
+    rows = [(str(i), "aa", None, rnd.randrange(10**9), rnd.uniform(-70, 70), rnd.uniform(-180, 180)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id string, net string, ids string, time_ms long, latitude double, longitude double")
+    seismicity.duplicate_pairs(df)
+    assert 500 <= asked["keys"] <= 4 * 500

@@ -183,7 +183,8 @@ def duplicate_pairs(events: DataFrame, max_dt_ms: int = 16_000, radius_km: float
         F.lit(0).alias("_band"), F.lit(radius_km).alias("_radius"),
         F.lit(-max_dt_ms).cast("long").alias("_lo"), F.lit(max_dt_ms).cast("long").alias("_hi"),
     )
-    band = [Band(0, radius_km, max_dt_ms)]
+    # Few events share such short times, so large cells are cheap to search.
+    band = [Band(0, 4 * radius_km, 8 * max_dt_ms)]
     right = located.select("id", "net", "ids", "time_ms", "latitude", "longitude")
     pairs = space_time_pairs(located, right, band, band="_band", radius="_radius", lo="_lo", hi="_hi")
     pairs = pairs.where((F.col("l_id") < F.col("r_id")) & ~F.col("l_net").eqNullSafe(F.col("r_net")))
