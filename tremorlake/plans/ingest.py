@@ -70,17 +70,27 @@ class IngestResult:
     failures: DataFrame
 
 
-def _replace_by_window(df: DataFrame):
-    # A window is one response row, and its features come out of the task
-    # that decoded it, so no shuffle is needed to write one file per window.
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*WINDOW_KEY)
+def spread(df: DataFrame, key: list[str] = WINDOW_KEY) -> DataFrame:
+    """Deal ``df`` out over many tasks by ``key``.
+
+    Decoding bodies and opening a folder for every window take far longer than
+    their bytes suggest, so Spark by itself would leave them to a task or two.
+    It drops a repartition by the plain columns if a join has shuffled by them."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*key))
+
+
+def replace_folders(df: DataFrame, path: str, key: list[str] = WINDOW_KEY) -> None:
+    """Write ``df`` as gzip Parquet to ``path``, one folder for each ``key``, in place of
+    the folders there; the rows of a key should lie in one task, which then writes one file."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .option("compression", "gzip").partitionBy(*key).parquet(path))
 
 
 def land_raw(responses: DataFrame, raw_path: str) -> None:
     """Land every response in one folder per feed and window; a rerun
     replaces the window's folder.  Parquet keeps bodies of any size unchanged."""
     cols = [f.name for f in RAW_SCHEMA.fields]
-    _replace_by_window(responses.select(*cols)).option("compression", "gzip").parquet(raw_path)
+    replace_folders(spread(responses.select(*cols)), raw_path)
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -118,7 +128,7 @@ def ingest_windows(
 
     good = with_undeclared(docs.where(F.col("reason").isNull()))
     staged = stage_documents(good, keep=WINDOW_KEY)
-    _replace_by_window(staged).option("compression", "gzip").parquet(staged_path)
+    replace_folders(staged, staged_path)
     # A window whose newest response has no features keeps no rows of an earlier one.
     empty = docs.where(F.col("reason").isNotNull() | (F.size("doc.features") == 0)).select(*WINDOW_KEY)
     stale = read_staged_zone(spark, staged_path).select(*WINDOW_KEY).distinct().join(empty, WINDOW_KEY, "left_semi")
