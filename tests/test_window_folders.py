@@ -32,3 +32,10 @@ def test_many_tasks_land_windows(spark, scratch):
     ingest.land_raw(attempts.join(attempts.select(*ingest.WINDOW_KEY).hint("merge"), ingest.WINDOW_KEY), scratch + "/raw")
     assert ingest.read_raw(spark, scratch + "/raw").count() == 24
     assert len(_tasks(spark, scratch + "/raw")) > 2
+
+
+def test_landing_again_replaces_only_those_windows(spark, scratch):
+    ingest.land_raw(_attempts(spark, 6), scratch + "/raw")
+    again = _attempts(spark, 2).withColumn("fetch_id", F.col("fetch_id") + 100)
+    ingest.land_raw(again, scratch + "/raw")
+    assert sorted(r.fetch_id for r in ingest.read_raw(spark, scratch + "/raw").collect()) == [2, 3, 4, 5, 100, 101]

@@ -24,6 +24,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,8 +82,18 @@ def spread(df: DataFrame, key: list[str] = WINDOW_KEY) -> DataFrame:
 
 def replace_folders(df: DataFrame, path: str, key: list[str] = WINDOW_KEY) -> None:
     """Write ``df`` as gzip Parquet to ``path``, one folder for each ``key``, in place of
-    the folders there; the rows of a key should lie in one task, which then writes one file."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    the folders there; the rows of a key should lie in one task, which then writes one file.
+
+    Tasks put the files of a new table in place themselves, whole, as they end.
+    Where there may be folders to replace, the driver does so at the end, one by one."""
+    try:
+        df.sparkSession.read.schema(df.schema).parquet(path)
+        mode = "overwrite"
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        mode = "append"
+    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .option("compression", "gzip").partitionBy(*key).parquet(path))
 
 
