@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import document, feature
 from tremorlake.plans import ingest
+from tremorlake.streaming.raw_stream import RawLoader
 
 START = datetime.date(2021, 1, 1)
 
@@ -39,3 +40,9 @@ def test_landing_again_replaces_only_those_windows(spark, scratch):
     again = _attempts(spark, 2).withColumn("fetch_id", F.col("fetch_id") + 100)
     ingest.land_raw(again, scratch + "/raw")
     assert sorted(r.fetch_id for r in ingest.read_raw(spark, scratch + "/raw").collect()) == [2, 3, 4, 5, 100, 101]
+
+
+def test_many_tasks_decode_a_batch(spark, scratch):
+    loader = RawLoader(scratch)
+    loader.process(_attempts(spark, 24), 0)
+    assert len(_tasks(spark, loader.store)) > 2

@@ -31,7 +31,7 @@ from tremorlake.operators.flatten import stage_documents
 from tremorlake.operators.transform import to_warehouse_rows
 from tremorlake.operators.windows import window_days
 from tremorlake.plans import common
-from tremorlake.plans.ingest import FEED_BACKFILL_SQL
+from tremorlake.plans.ingest import FEED_BACKFILL_SQL, replace_folders, spread
 from tremorlake.plans.warehouse import read_warehouse, replace_days
 from tremorlake.schemas import STAGED_FIELDS
 from tremorlake.sources.feed import WINDOW_KEY, attempt_reason, parse_documents
@@ -89,13 +89,12 @@ class RawLoader:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        docs = parse_documents(batch.select(*[f.name for f in ATTEMPT_SCHEMA.fields]))
+        docs = parse_documents(spread(batch.select(*[f.name for f in ATTEMPT_SCHEMA.fields]), STORE_KEY))
         docs = docs.withColumn("reason", attempt_reason()).persist()
         try:
             docs.select(*[f.name for f in LOG_SCHEMA.fields]).write.mode("append").parquet(self.log)
             rows = stage_documents(docs.where(F.col("reason").isNull()), keep=STORE_KEY)
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*STORE_KEY).option("compression", "gzip").parquet(self.store))
+            replace_folders(rows, self.store, STORE_KEY)
             windows = docs.select(*WINDOW_KEY).distinct()
             self.rebuild_days(spark, windows)
         finally:
