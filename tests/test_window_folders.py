@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import document, feature
 from tremorlake.plans import ingest
+from tremorlake.streaming import feed_stream
+from tremorlake.streaming.common import stream_files
 from tremorlake.streaming.raw_stream import RawLoader
 
 START = datetime.date(2021, 1, 1)
@@ -46,3 +48,13 @@ def test_many_tasks_decode_a_batch(spark, scratch):
     loader = RawLoader(scratch)
     loader.process(_attempts(spark, 24), 0)
     assert len(_tasks(spark, loader.store)) > 2
+
+
+def test_unanswered_requests_are_logged_without_a_folder(spark, scratch):
+    attempts = _attempts(spark, 3)
+    due = _attempts(spark, 9).select(*ingest.WINDOW_KEY, "request_url", F.lit(1).alias("retries"))
+    due.write.parquet(scratch + "/due")
+    stream = stream_files(spark, scratch + "/due", feed_stream.DUE_SCHEMA)
+    feed_stream.feed_fetch_query(stream, feed_stream.recorded_in_turn(attempts), scratch + "/fetched").awaitTermination()
+    assert sorted(r.requests for r in feed_stream.read_log(spark, scratch + "/fetched").collect()) == [1, 1, 1, 2, 2, 2, 2, 2, 2]
+    assert {r.fetch_id for r in ingest.read_raw(spark, scratch + "/fetched/raw").collect()} == {0, 1, 2}

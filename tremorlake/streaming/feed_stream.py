@@ -2,8 +2,8 @@
 
 The stream brings windows to fetch; each is requested until its response is
 good or its retries are used up, while the others of its batch go on.  Every
-response is landed in the raw zone and every request noted in a log beside
-it.  After a stop, the log says which windows are finished and how many
+response is landed in the raw zone and every request, answered or not, noted
+in a log beside it.  After a stop, the log says which windows are finished and how many
 requests the others have had, so nothing that is there is asked for again.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorlake.config import broadcast_if_small, cut_lineage, run_dir
+from tremorlake.config import cut_lineage, run_dir
 from tremorlake.plans import common
-from tremorlake.plans.ingest import Transport, land_raw, read_raw
+from tremorlake.plans.ingest import Transport, land_raw, spread
 from tremorlake.plans.scheduling import feed_windows
 from tremorlake.sources.feed import WINDOW_KEY, attempt_reason, parse_documents, request_url
 from tremorlake.streaming.common import run_until_caught_up, stream_files
@@ -62,10 +62,11 @@ def feed_fetch_query(due: DataFrame, transport: Transport, root: str, available_
             asked = cut_lineage(open_.select(*WINDOW_KEY, "request_url", (made + 1).cast("int").alias("request")))
             if asked.isEmpty():
                 return
-            # Landed before they are judged, as reading a response twice would request it twice.
-            land_raw(transport(asked), root + "/raw")
-            landed = read_raw(spark, root + "/raw").join(broadcast_if_small(asked.select(*WINDOW_KEY, "request")), WINDOW_KEY)
-            judged = parse_documents(landed).select(*WINDOW_KEY, "request", "fetch_id", attempt_reason().alias("reason"))
+            # Kept before they are used, as reading a response twice would request it twice.
+            answers = cut_lineage(spread(transport(asked)))
+            # Most failed requests have no response, so there is nothing to land.
+            land_raw(answers.where(F.col("http_status").isNotNull() | F.col("body").isNotNull()), root + "/raw")
+            judged = parse_documents(answers).select(*WINDOW_KEY, "request", "fetch_id", attempt_reason().alias("reason"))
             judged.write.mode("append").parquet(root + "/requests")
 
     due.sparkSession.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(root + "/requests")
