@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tremorlake.llm import line_templates, spot_signatures
+from tremorlake.llm import compression, line_templates, spot_signatures
 
 
 def test_lines_whose_tokens_only_look_alike_to_a_checksum_stay(spark):
@@ -48,3 +48,32 @@ def test_crowded_group_is_joined_as_if_all_pairs_were_compared(spark):
     found = sorted(r.class_id for r in classes.collect())
     first = {p: int(c) for p, c in zip(prints, want, strict=True)}
     assert found == sorted(first.values()) and 20 < len(set(found)) < len(first) - 50
+
+
+def test_groups_of_any_size_are_joined_alike(spark, monkeypatch):
+    # Made-up near copies of one text, beside unrelated ones that share a single phrase.
+    rng = np.random.default_rng(7)
+    names = ["".join(rng.choice(list("bcdfghklmnprstvw"), 7)) for _ in range(2000)]
+    base, texts = list(rng.choice(names, 50)), []
+    for _ in range(90):
+        words = list(base)
+        for k in rng.choice(50, rng.integers(0, 12), replace=False):
+            words[k] = str(rng.choice(names))
+        texts.append(" the ".join(words))
+    texts += [" the ".join([*base[:2], *rng.choice(names, 48)]) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = [(n, spot_signatures.written(spot_signatures.signatures(t))) for n, t in enumerate(texts)]
+    met = spot_signatures._meeting_sets(spark.createDataFrame(prints, "key long, fingerprint string"), 0.8, 4).collect()
+    # The pairs to look at grow with the texts, not with their square, and leave out unrelated texts.
+    assert 0 < len(met) <= 4 * 90 and max(max(r) for r in met) < 90
+    whole = sorted(spot_signatures.near_copy_classes(docs).collect())
+    monkeypatch.setattr(spot_signatures, "_BLOCK", 20)
+    assert sorted(spot_signatures.near_copy_classes(docs).collect()) == whole
+    assert 40 < len({r.class_id for r in whole}) < len(whole)
+
+
+def test_texts_travel_in_less_room(spark):
+    texts = [None, "", "Größe 木\n\x00 😀", "one of many lines\n" * 50]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", compression.compressed("text").alias("packed")).collect()
+    assert [compression.restored(r.packed) for r in rows] == [r.text for r in rows] == texts
+    assert len(rows[3].packed) < len(texts[3]) / 10

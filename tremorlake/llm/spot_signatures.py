@@ -9,27 +9,29 @@ Fingerprints are compared by the Jaccard likeness of their sets.  Set sizes
 alone bound it: a set less than ``least`` times as large as the other can't
 reach that likeness, nor can one that has missed too many signatures so far.
 
-Near copies are found among all documents.  Of two sets alike by ``least``,
-each has one of the other's signatures among its rarest, a share of
-1 - ``least`` of the set and one more.  So only sets that meet in a rare
-signature and in a size class are compared.
+Near copies are found among all documents.  Two sets that are alike have
+several signatures in common that also follow each other when the sets are
+sorted.  So only sets that such runs connect are compared.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.config import broadcast_if_small
+from tremorlake.llm.compression import compressed, restored
 from tremorlake.llm.store import stored
 from tremorlake.operators.components import connected_components
 from tremorlake.sources.tables import read_table
@@ -45,6 +47,12 @@ ANCHORS = frozenset(
 )
 _WORD = re.compile(r"\n|[^\W\d_]+")
 _CHAIN = 2
+#: Most signatures in a run that alike sets share; unrelated texts rarely have one in common.
+_RUN = 4
+#: Bytes kept of a run's hash.
+_RUN_BYTES = 6
+#: Sets that one task compares with each other, or with as many others.
+_BLOCK = 2000
 
 
 def signatures(text: str | None) -> frozenset[int]:
@@ -92,7 +100,8 @@ def with_following(docs: DataFrame, buckets: int) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) dealt out by ranges of ``doc_id``, each range
     followed by the first row of the next, in descending order.
 
-    Adds ``bucket`` and ``borrowed`` (the row belongs to another range).
+    Adds ``bucket``, ``borrowed`` (the row belongs to another range) and ``packed``,
+    which holds the compressed text wherever ``text`` is null and the text isn't.
     After the last row comes the first.  Rows without a ``doc_id`` are last."""
     order = F.coalesce(F.col("doc_id"), F.lit(-(2**63))).cast("double").alias("order")
     keys = docs.select(order)
@@ -104,9 +113,13 @@ def with_following(docs: DataFrame, buckets: int) -> DataFrame:
     above = dict(zip(sorted(heads), [*sorted(heads)[1:], *sorted(heads)[:1]], strict=True))
     borrowed = docs.sparkSession.createDataFrame([(h, above[b]) for b, h in heads.items()], "order double, to int")
     placed = split.transform(docs.select("doc_id", "text", order)).withColumn("bucket", F.col("bucket").cast("int"))
+    # Texts travel compressed, but for those that decide the order of rows with one id.
+    repeated = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id", F.lit(True).alias("repeated"))
+    plain = F.col("doc_id").isNull() | F.col("repeated").isNotNull()
+    placed = placed.join(broadcast_if_small(repeated), "doc_id", "left").withColumn("packed", compressed(F.when(~plain, F.col("text")))).withColumn("text", F.when(plain, F.col("text")))
     copies = F.array(F.struct(F.col("bucket"), F.lit(False).alias("borrowed")), F.struct(F.col("to").alias("bucket"), F.lit(True).alias("borrowed")))
     both = placed.join(F.broadcast(borrowed), "order", "left").withColumn("copy", F.explode(F.when(F.col("to").isNull(), F.slice(copies, 1, 1)).otherwise(copies)))
-    return both.select("doc_id", "text", "copy.*").repartition(buckets, "bucket").sortWithinPartitions("bucket", "borrowed", F.col("doc_id").desc_nulls_last(), "text")
+    return both.select("doc_id", "text", "packed", "copy.*").repartition(buckets, "bucket").sortWithinPartitions("bucket", "borrowed", F.col("doc_id").desc_nulls_last(), "text")
 
 
 def compare_with_edits(docs: DataFrame, buckets: int) -> DataFrame:
@@ -122,8 +135,8 @@ def compare_with_edits(docs: DataFrame, buckets: int) -> DataFrame:
         for b in batches:
             rows = []
             ids = b["doc_id"].astype(object).where(b["doc_id"].notna(), None)
-            for doc_id, text, bucket, borrowed in zip(ids, b["text"], b["bucket"], b["borrowed"], strict=True):
-                text = text or ""
+            for doc_id, text, packed, bucket, borrowed in zip(ids, b["text"], b["packed"], b["bucket"], b["borrowed"], strict=True):
+                text = text or restored(packed) or ""
                 found = signatures(text)
                 if before and before[0] == bucket and not before[1]:
                     rows.append(_compared(*before[2:], text, found))
@@ -148,116 +161,155 @@ def _compared(doc_id, text: str, found: frozenset[int], following: str, followin
     return doc_id, len(text), digest, written(found), written(edited_found), likeness(found, edited_found), likeness(found, following_found)
 
 
-def _shared_signatures(sets: DataFrame, parts: int) -> DataFrame:
-    """``key``, ``size``, ``signature`` and ``shown`` (in how many different sets)
-    of every signature that several of ``sets`` (``key``, ``fingerprint``) have.
+def _meeting_sets(sets: DataFrame, least: float, parts: int) -> DataFrame:
+    """Pairs ``src``, ``dst`` of ``sets`` (``key``, ``fingerprint``) whose steps reach
+    every set alike by ``least``; some of the sets they reach aren't alike.
 
-    Signatures travel packed, as there are hundreds for each document."""
+    Few signatures of alike sets differ, so in sorted order (the first follows
+    the last) both have the same runs of ``run`` signatures, at least a share of
+    1 - ``run`` * (1 - ``least``) of all.  The runs with the smallest hashes, as
+    many as the others and one more, thus include a common one.  They travel
+    packed, as there are hundreds for each document."""
+    run = max(1, min(_RUN, math.ceil(1 / max(1 - least, 1e-9) - 1e-6) - 1))
+    share = 1 - run * (1 - least)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = [np.frombuffer(base64.b64decode(x), "<u4") for x in b["fingerprint"]]
-            if not found:
-                continue
             sizes = np.array([len(x) for x in found], "<u4")
+            if not sizes.any():
+                continue
             keys, own, every = b["key"].to_numpy("<i8"), np.repeat(np.arange(len(found)), sizes), np.concatenate(found)
-            order = np.argsort(every % parts, kind="stable")
-            ends = np.cumsum(np.bincount(every % parts, minlength=parts))
+            starts = np.cumsum(sizes, dtype=np.int64) - sizes
+            place = np.arange(len(every)) - starts[own]
+            hashes = np.zeros(len(every), np.uint64)
+            for k in range(run):
+                hashes = _mixed(hashes + every[starts[own] + (place + k) % sizes[own]])
+            order = np.lexsort((hashes, own))
+            # Sets smaller than a run are alike only if they are equal.
+            kept = np.where(sizes < run, 0, sizes - np.ceil(sizes * share - 1e-9) + 1)
+            order = order[place < kept[own]]
+            own, hashes = own[order], hashes[order]
+            part = (hashes % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            ends = np.cumsum(np.bincount(part, minlength=parts))
             rows = []
-            for part, some in enumerate(np.split(order, ends[:-1])):
+            for n, some in enumerate(np.split(order, ends[:-1])):
                 if len(some):
-                    sets_here, times = np.unique(own[some], return_counts=True)
-                    rows.append((part, every[some].tobytes(), keys[sets_here].tobytes(), sizes[sets_here].tobytes(), times.astype("<u4").tobytes()))
-            yield pd.DataFrame(rows, columns=["part", "signatures", "keys", "sizes", "times"])
+                    here, times = np.unique(own[some], return_counts=True)
+                    runs = hashes[some].astype("<u8").view(np.uint8).reshape(-1, 8)[:, -_RUN_BYTES:]
+                    rows.append((n, runs.tobytes(), keys[here].tobytes(), sizes[here].tobytes(), times.astype("<u4").tobytes()))
+            yield pd.DataFrame(rows, columns=["part", "runs", "keys", "sizes", "times"])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[tuple[np.ndarray, ...]] = []
         for b in batches:
-            for signatures_here, keys, sizes, times in zip(b["signatures"], b["keys"], b["sizes"], b["times"], strict=True):
+            for runs, keys, sizes, times in zip(b["runs"], b["keys"], b["sizes"], b["times"], strict=True):
                 times = np.frombuffer(times, "<u4")
-                found.append((np.frombuffer(signatures_here, "<u4"), np.repeat(np.frombuffer(keys, "<i8"), times), np.repeat(np.frombuffer(sizes, "<u4"), times)))
+                whole = np.zeros((len(runs) // _RUN_BYTES, 8), np.uint8)
+                whole[:, -_RUN_BYTES:] = np.frombuffer(runs, np.uint8).reshape(-1, _RUN_BYTES)
+                found.append((whole.view("<u8").ravel(), np.repeat(np.frombuffer(keys, "<i8"), times), np.repeat(np.frombuffer(sizes, "<u4"), times)))
         if not found:
             return
-        every, keys, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+        runs, keys, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
         found.clear()
-        order = np.lexsort((keys, every))
-        every, keys, sizes = every[order], keys[order], sizes[order]
-        # Equal sets count once.
-        first = np.r_[True, (every[1:] != every[:-1]) | (keys[1:] != keys[:-1])]
-        every, keys, sizes = every[first], keys[first], sizes[first]
-        _, times = np.unique(every, return_counts=True)
-        shown = np.repeat(times, times)
-        some = np.flatnonzero(shown > 1)
-        for at in range(0, len(some), 100_000):
-            k = some[at : at + 100_000]
-            yield pd.DataFrame({"key": keys[k], "size": sizes[k].astype("int64"), "signature": every[k].astype("int64"), "shown": shown[k]})
-
-    packed = sets.select("key", "fingerprint").mapInPandas(pack, "part int, signatures binary, keys binary, sizes binary, times binary")
-    return packed.repartition(parts, "part").drop("part").mapInPandas(count, "key long, size long, signature long, shown long")
-
-
-def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Those of ``pairs`` (``src``, ``dst``) whose sets are alike by ``least``."""
-
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            near = [likeness(read_signatures(x), read_signatures(y), least) > 0 for x, y in zip(b["a"], b["b"], strict=True)]
-            yield b.loc[near, ["src", "dst"]]
-
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("key")).distinct()
-    own = sets.join(broadcast_if_small(wanted), "key", "left_semi").groupBy("key").agg(F.min("fingerprint").alias("fingerprint"))
-    a, b = (own.select(F.col("key").alias(k), F.col("fingerprint").alias(f)) for k, f in (("src", "a"), ("dst", "b")))
-    return stored(pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b").mapInPandas(verify, "src long, dst long"), "spot-links")
-
-
-def _joined_where_alike(meeting: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """``node`` and ``component`` of all sets in ``meeting`` (``key``, ``size``, ``common``, ``place``),
-    joined by steps between sets that meet in a place and are alike by ``least``.
-
-    Not all pairs of a crowded place are compared.  A few of its sets are
-    compared with the others, and whatever is joined by then needs no further
-    comparison.  Those few are done, and the next round takes more of them,
-    until what is left in each place is joined.  A set's signatures that occur
-    nowhere else already rule out most pairs that aren't alike."""
-    groups = stored(meeting.select(F.col("key").alias("node"), F.col("key").alias("component")).distinct(), "spot-groups")
-    centres = 1
-    while True:
-        placed = meeting.join(groups, F.col("key") == F.col("node")).drop("node")
-        mixed = placed.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("place")
-        meeting = stored(placed.join(mixed, "place"), "spot-meetings")
-        if meeting.isEmpty():
-            return groups
-        # Members of small components first, and of these the ones that have most in common with others.
-        members = meeting.groupBy("place", "component").agg(F.count(F.lit(1)).alias("members"))
-        order = Window.partitionBy("place").orderBy("members", F.col("common") - F.col("size"), "key")
-        chosen = meeting.join(members, ["place", "component"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres)
-        chosen = stored(chosen.select("place", *(F.col(c).alias(f"_{c}") for c in ("key", "size", "common", "component"))), "spot-centres")
-        most = F.least("common", "_common")
-        possible = (F.col("component") != F.col("_component")) & (most >= least * (F.col("size") + F.col("_size") - most) - 1e-9)
-        pairs = meeting.join(broadcast_if_small(chosen), "place").where(possible)
-        pairs = stored(pairs.select(F.least("key", "_key").alias("src"), F.greatest("key", "_key").alias("dst")).distinct(), "spot-pairs")
-        groups = _merged(groups, _alike(pairs, sets, least))
-        done = chosen.select("place", F.col("_key").alias("key"))
-        meeting = stored(meeting.drop("component").join(done, ["place", "key"], "left_anti"), "spot-meetings")
-        centres *= 4
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` with the components joined that ``links`` connect."""
-    a, b = (groups.select(F.col("node").alias(n), F.col("component").alias(c)) for n, c in (("src", "one"), ("dst", "other")))
-    edges = stored(links.join(a, "src").join(b, "dst").select(F.col("one").alias("src"), F.col("other").alias("dst")).distinct(), "spot-edges")
-    if edges.isEmpty():
-        return groups
-    names = connected_components(edges, edges.select(F.explode(F.array("src", "dst")).alias("node")))
-    renamed = names.select(F.col("node").alias("component"), F.col("component").alias("new"))
-    return stored(groups.join(renamed, "component", "left").select("node", F.coalesce("new", "component").alias("component")), "spot-groups")
+        order = np.lexsort((keys, sizes, runs))
+        runs, keys, sizes = runs[order], keys[order], sizes[order]
+        # Between two sets of a run that may be alike by size, all neighbours may be too.
+        near = (runs[1:] == runs[:-1]) & (keys[1:] != keys[:-1]) & (sizes[:-1] >= least * sizes[1:] - 1e-9)
+        pairs = pd.DataFrame({"src": keys[:-1][near], "dst": keys[1:][near]}).drop_duplicates()
+        yield pd.DataFrame(_star_pairs(zip(pairs["src"].tolist(), pairs["dst"].tolist(), strict=True)), columns=["src", "dst"]).astype("int64")
+
+    packed = sets.select("key", "fingerprint").mapInPandas(pack, "part int, runs binary, keys binary, sizes binary, times binary")
+    return packed.repartition(parts, "part").drop("part").mapInPandas(meet, "src long, dst long").distinct()
+
+
+def _star_pairs(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Pairs that join the same keys, each with the smallest key it is joined to."""
+    above: dict[int, int] = {}
+
+    def top(key: int) -> int:
+        while (up := above.setdefault(key, key)) != key:
+            above[key] = above[up]
+            key = up
+        return key
+
+    for a, b in pairs:
+        low, high = sorted((top(a), top(b)))
+        above[high] = low
+    return [(key, top(key)) for key in list(above) if top(key) != key]
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of 64-bit integers."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9) + np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def linked_sets(found: list[np.ndarray], least: float) -> np.ndarray:
+    """For each of several non-empty sets the position of the first one that
+    steps between sets alike by ``least`` reach.
+
+    A set is compared only with those that no step has reached yet."""
+    sizes = np.array([len(x) for x in found])
+    names, every = np.unique(np.concatenate(found), return_inverse=True)
+    sets = np.split(every, np.cumsum(sizes)[:-1])
+    first, waiting, reached = np.arange(len(found)), np.arange(len(found)), []
+    has = np.zeros(len(names), bool)
+    while len(waiting):
+        if reached:
+            at = reached.pop()
+            has[sets[at]] = True
+            common = np.add.reduceat(has[every], np.cumsum(sizes[waiting]) - sizes[waiting], dtype=np.int64)
+            has[sets[at]] = False
+            near = common / (sizes[at] + sizes[waiting] - common) >= least
+            first[waiting[near]] = first[at]
+            reached += waiting[near].tolist()
+        else:
+            near = np.arange(len(waiting)) == 0
+            reached.append(int(waiting[0]))
+        if near.any():
+            every = every[np.repeat(~near, sizes[waiting])]
+            waiting = waiting[~near]
+    return first
+
+
+def _links(sets: DataFrame, least: float) -> DataFrame:
+    """Pairs ``src``, ``dst`` of alike sets' keys whose steps join all sets that are alike by ``least``.
+
+    Sets that meet are compared in one task.  Larger groups are divided into
+    blocks, and each two blocks are compared in a task of their own."""
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meeting = stored(_meeting_sets(sets, least, parts), "spot-meetings")
+    groups = stored(connected_components(meeting, meeting.select(F.explode(F.array("src", "dst")).alias("node"))), "spot-groups")
+    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"))
+    placed = groups.join(blocks, "component").withColumn("own", F.pmod("node", "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = placed.select(F.col("node").alias("key"), F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (r for b in batches for r in zip(b["cell"], b["key"], b["fingerprint"], strict=True))
+        for _, cell in groupby(rows, key=lambda r: r[0]):
+            found = {key: fingerprint for _, key, fingerprint in cell}
+            keys = np.fromiter(found, np.int64, len(found))
+            first = linked_sets([np.frombuffer(base64.b64decode(x), "<u4") for x in found.values()], least)
+            joined = first != np.arange(len(first))
+            if joined.any():
+                yield pd.DataFrame({"src": keys[joined], "dst": keys[first[joined]]})
+
+    # Of equal sets one is enough.
+    own = sets.join(broadcast_if_small(groups.select(F.col("node").alias("key"))), "key", "left_semi").groupBy("key").agg(F.min("fingerprint").alias("fingerprint"))
+    together = own.join(cells, "key").select("cell", "key", "fingerprint").repartition("cell").sortWithinPartitions("cell", "key")
+    return stored(together.mapInPandas(compare, "src long, dst long"), "spot-links")
 
 
 def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """``key`` (hash of a fingerprint) and ``class_id`` of every different fingerprint:
-    the smallest ``doc_id`` that steps between sets alike by ``least`` reach.
+    """``key`` (hash of a fingerprint), ``class_id`` and ``members`` (documents of
+    the class) of every different fingerprint.
 
-    A class of rows without a ``doc_id`` has no id."""
+    The class is named by the smallest ``doc_id`` that steps between sets alike
+    by ``least`` reach.  A class of rows without a ``doc_id`` has no id."""
 
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -265,20 +317,12 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = stored(texts.mapInPandas(prints, "doc_id long, fingerprint string").withColumn("key", F.xxhash64("fingerprint")), "spot-sets")
-    shared = _shared_signatures(sets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Signatures of one set only are the rarest, and come before all of these.
-    by_set = Window.partitionBy("key")
-    common = F.count(F.lit(1)).over(by_set)
-    rare = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
-    placed = shared.withColumns({"rank": F.row_number().over(by_set.orderBy("shown", "signature")), "common": common})
-    placed = placed.where(F.col("rank") <= rare - (F.col("size") - F.col("common")))
-    # Sets alike by ``least`` are in one size class or in neighbouring ones.
-    size_class = F.floor(F.log(F.col("size").cast("double")) / -float(np.log(least)))
-    meeting = stored(placed.select("key", "size", "common", F.explode(F.array(*(F.xxhash64("signature", size_class + k) for k in (0, 1)))).alias("place")), "spot-meetings")
-    groups = _joined_where_alike(meeting, sets, least)
-    firsts = sets.groupBy("key").agg(F.min("doc_id").alias("first"))
-    named = firsts.join(groups, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("component", "key").alias("component"))
-    return named.join(named.groupBy("component").agg(F.min("first").alias("class_id")), "component").select("key", "class_id")
+    links = _links(sets, least)
+    groups = connected_components(links, links.select(F.explode(F.array("src", "dst")).alias("node")))
+    firsts = sets.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows"))
+    named = firsts.join(groups, F.col("key") == F.col("node"), "left").select("key", "first", "rows", F.coalesce("component", "key").alias("component"))
+    classes = named.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("rows").alias("members"))
+    return named.join(classes, "component").select("key", "class_id", "members")
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
@@ -286,6 +330,7 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     the ``class_id`` that near copies share."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = read_table(spark, base, "documents")
-    classes = stored(near_copy_classes(docs), "spot-classes")
-    rows = compare_with_edits(docs, buckets)
-    return rows.withColumn("key", F.xxhash64("fingerprint")).join(broadcast_if_small(classes), "key").select(*_COMPARED, "class_id")
+    # A document without near copies is a class of its own.
+    classes = stored(near_copy_classes(docs).where(F.col("members") > 1).select("key", "class_id"), "spot-classes")
+    rows = compare_with_edits(docs, buckets).withColumn("key", F.xxhash64("fingerprint"))
+    return rows.join(broadcast_if_small(classes), "key", "left").select(*_COMPARED, F.coalesce("class_id", "doc_id").alias("class_id"))
