@@ -77,3 +77,11 @@ def test_texts_travel_in_less_room(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", compression.compressed("text").alias("packed")).collect()
     assert [compression.restored(r.packed) for r in rows] == [r.text for r in rows] == texts
     assert len(rows[3].packed) < len(texts[3]) / 10
+
+
+def test_whole_texts_are_not_shuffled_as_they_are(spark, capsys):
+    docs = spark.createDataFrame([(1, "a line of text"), (2, "a line of text")], "doc_id long, text string")
+    line_templates.drop_recurring_lines(docs).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    moved = plan[plan.index("Join LeftOuter") :].splitlines()[1]
+    assert " AS packed#" in moved and " text#" not in moved and "[text#" not in moved

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.llm.compression import compressed, restored
 from tremorlake.llm.store import stored
 from tremorlake.sources.tables import read_table
 
@@ -188,7 +189,7 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, alike: float = 0.
     def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
-            for text, numbers in zip(b["text"], b["dropped"], strict=True):
+            for text, numbers in zip(map(restored, b["packed"]), b["dropped"], strict=True):
                 old = [] if text is None else text.split("\n")
                 gone = set() if numbers is None else set(numbers)
                 rows.append((None if text is None else "\n".join(x for n, x in enumerate(old) if n not in gone), len(old), len(gone)))
@@ -196,7 +197,9 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 3, alike: float = 0.
             out.insert(0, "doc_id", b["doc_id"].to_numpy())
             yield out
 
-    marked = keyed.join(dropped, ["id", "key"], "left").select("doc_id", "text", "dropped")
+    # Whole texts move to where their dropped lines are known, so they travel compressed.
+    packed = keyed.select("id", "key", "doc_id", compressed("text").alias("packed"))
+    marked = packed.join(dropped, ["id", "key"], "left").select("doc_id", "packed", "dropped")
     return marked.mapInPandas(rewrite, "doc_id long, text string, n_lines long, n_dropped long")
 
 
