@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ from tremorlake.sources.tables import read_table
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
 
-#: Documents whose ids are counted together.
-_COUNTED = 256
+#: Documents that are encoded and counted together.
+_TOGETHER = 4096
+_ENCODED = pa.schema({"doc_id": pa.int64(), "planes": pa.binary(), "counts": pa.binary()})
 
 
 def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -77,23 +79,22 @@ def write_archive(docs: DataFrame, path: str, tokenizer_path: str, end_id: int)
     tokenizer = share_tokenizer(spark, tokenizer_path)
     end = np.uint32(end_id).astype("<u4").tobytes()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total = text_encoder(tokenizer.value), np.zeros(0, np.int64)
         for b in batches:
-            planes = []
-            for at in range(0, len(b), _COUNTED):
-                ids = [encoder.encode(t) + end for t in b["text"].iloc[at : at + _COUNTED]]
+            for at in range(0, b.num_rows, _TOGETHER):
+                some = b.slice(at, _TOGETHER)
+                ids = [i + end for i in encoder.encode_all(some["text"])]
                 seen = np.bincount(np.frombuffer(b"".join(ids), "<u4"))
                 if len(seen) > len(total):
                     seen, total = total, seen
                 total[: len(seen)] += seen
-                planes += map(_planes, ids)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "planes": planes, "counts": None})
+                yield pa.record_batch([some["doc_id"], pa.array(map(_planes, ids), pa.binary()), pa.nulls(len(ids), pa.binary())], schema=_ENCODED)
         # The last row of a task has no document but says how often each id occurred.
-        yield pd.DataFrame({"doc_id": [None], "planes": [None], "counts": [total.tobytes()]})
+        yield pa.record_batch([[None], [None], [total.tobytes()]], schema=_ENCODED)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    written = stored(texts.mapInPandas(encode, "doc_id long, planes binary, counts binary"), "token-archive")
+    written = stored(texts.mapInArrow(encode, "doc_id long, planes binary, counts binary"), "token-archive")
     encoded = written.where(F.col("planes").isNotNull()).select("doc_id", "planes")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -16,6 +16,9 @@ import struct
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -88,6 +91,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         norm = self._tokenizer.normalizer
         self._lower = norm is not None and norm.normalize_str("A") == "a"
@@ -108,7 +112,7 @@ class TextEncoder:
         return b"".join(self._piece(piece) for piece, _ in t.pre_tokenizer.pre_tokenize_str(text))
 
     def _piece(self, piece: str) -> bytes:
-        return _pack([token.id for token in self._tokenizer.model.tokenize(piece)])
+        return _pack([token.id for token in self._model.tokenize(piece)])
 
     def _letters(self, word: str, lead: str) -> bytes | None:
         """Ids of a run of Latin letters, which is one piece and so skips the
@@ -160,6 +164,29 @@ class TextEncoder:
         first, *rest = words_of(text)
         return (self._steps(first) if first else b"") + b"".join(map(self._words.__getitem__, rest))
 
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """What :meth:`encode` gives for each text, in less time: a word that occurs
+        often in ``texts`` is looked up once, and only runs of letters are kept for later."""
+        texts = texts.fill_null("")
+        split = pc.split_pattern(texts, " ")
+        cut = split.flatten().dictionary_encode()
+        words, places, firsts = cut.dictionary.to_pylist(), cut.indices.to_numpy().copy(), split.offsets.to_numpy()[:-1]
+        ids = [self._words[w] if w.isalpha() else self._marked(w) for w in words]
+        # A text's first word follows no space, so it has ids of its own.
+        ids += [self._steps(words[p]) if words[p] else b"" for p in places[firsts]]
+        places[firsts] = np.arange(len(words), len(ids))
+        found = pa.array(ids, pa.large_binary()).take(pa.array(places))
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(split.offsets.cast(pa.int64()), found), pa.scalar(b"", pa.large_binary()))
+        special = np.zeros(len(texts), bool)
+        for s in self._special:
+            special |= pc.match_substring(texts, s).to_numpy(zero_copy_only=False)
+        return [self.encode(texts[i].as_py()) if own or b is None else b for i, (b, own) in enumerate(zip(joined.to_pylist(), special, strict=True))]
+
+    def _marked(self, word: str) -> bytes | None:
+        """Ids of a space and a word that is not all letters; None if white space
+        follows that space, where a text must not be cut."""
+        return None if not word or word[0].isspace() else self._after_space(word)
+
 
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
